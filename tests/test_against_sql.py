@@ -1,24 +1,32 @@
-"""Each job against its reference SQL, on the small, the odd and the medium tables."""
+"""Each job against its reference SQL, on the small, the odd and the medium tables.
+
+A job ``name`` in a module of :mod:`fieldbook.plans` has reference SQL when
+the module also defines ``NAME_SQL``.
+"""
+
+import importlib
+import inspect
+import pkgutil
 
 import pytest
 
-from fieldbook.plans import dictionary as pd_
+import fieldbook.plans
 from tests.oracle import compare, data_root, duck
 
-CASES = [
-    (pd_.build_master_dictionary, pd_.BUILD_MASTER_DICTIONARY_SQL),
-    (pd_.refresh_master_dictionary, pd_.REFRESH_MASTER_DICTIONARY_SQL),
-    (pd_.publish_public_dictionary, pd_.PUBLISH_PUBLIC_DICTIONARY_SQL),
-    (pd_.purge_stale_fields, pd_.PURGE_STALE_FIELDS_SQL),
-    (pd_.tombstone_stale_fields, pd_.TOMBSTONE_STALE_FIELDS_SQL),
-    (pd_.newly_documented_fields, pd_.NEWLY_DOCUMENTED_FIELDS_SQL),
-    (pd_.import_portal_definitions, pd_.IMPORT_PORTAL_DEFINITIONS_SQL),
-    (pd_.resolve_backend_ids, pd_.RESOLVE_BACKEND_IDS_SQL),
-]
+
+def _cases():
+    cases = []
+    for info in pkgutil.iter_modules(fieldbook.plans.__path__):
+        module = importlib.import_module(f"fieldbook.plans.{info.name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            sql = getattr(module, f"{name.upper()}_SQL", None)
+            if fn.__module__ == module.__name__ and isinstance(sql, str):
+                cases.append(pytest.param(fn, sql, id=name))
+    return cases
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd", "sf0.01"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+@pytest.mark.parametrize("job,sql", _cases())
 def test_job_matches_sql(spark, job, sql, sf):
     root = data_root(sf)
     problem = compare(job(spark, root), duck(root), sql)
