@@ -369,3 +369,42 @@ def repeated_field_submissions(matched: DataFrame) -> DataFrame:
         F.min("date_last_changed").alias("first_at"),
         F.max("date_last_changed").alias("last_at"),
     ).where(F.col("submission_count") > 1)
+
+
+def apply_in_order(master: DataFrame, matched: DataFrame) -> DataFrame:
+    """The master after applying matched rows one at a time in submission order.
+
+    Rows are ordered by time, path and row index; rows without a time never
+    apply.  A field already submitted takes a row only from a strictly later
+    minute than its current change time, so, once a row applies, later rows
+    of the same minute do not.  Hence the rows that apply are the first row of
+    each minute, from every minute when the field was not yet submitted and
+    only from minutes after its change time otherwise.  That closed form is
+    computed with two partial aggregates instead of a sequential scan.
+    """
+    timed = matched.where(F.col("date_last_changed").isNotNull()).withColumn("_minute", to_minute("date_last_changed"))
+    order = F.struct("date_last_changed", "path", "row_index")
+    firsts = timed.groupBy("columnid", "_minute").agg(F.min_by(F.struct(*matched.columns), order).alias("_r")).select("_minute", "_r.*")
+    m = master.select(
+        F.col("columnid").alias("_mid"), F.col("status").alias("_mstatus"),
+        to_minute("date_last_changed").alias("_mminute"),
+    )
+    j = firsts.join(m, firsts.columnid == m._mid)
+    submitted = F.coalesce(F.col("_mstatus"), F.lit("")).isin(*S.SUBMITTED)
+    applied = j.where(~submitted | F.col("_mminute").isNull() | (F.col("_minute") > F.col("_mminute")))
+    per = applied.groupBy("columnid").agg(
+        *[F.max_by(c, F.when(~is_white(c), order)).alias(f"_new_{c}") for c in ("field_definition", "field_alias", "field_type_flag")],
+        F.max_by("date_last_changed", order).alias("_new_changed"),
+        F.max(~is_white("field_definition")).alias("_documents"),
+    )
+    out = master.join(per, "columnid", "left")
+    hit = F.col("_new_changed").isNotNull()
+    return out.select(
+        "columnid",
+        F.coalesce(F.col("_new_field_definition"), F.col("field_definition")).alias("field_definition"),
+        F.coalesce(F.col("_new_field_alias"), F.col("field_alias")).alias("field_alias"),
+        F.coalesce(F.col("_new_field_type_flag"), F.col("field_type_flag")).alias("field_type_flag"),
+        F.when(hit, F.lit(S.SUBMITTED_BY_STEWARD)).otherwise(F.col("status")).alias("status"),
+        F.when(hit, F.col("_new_changed")).otherwise(F.col("date_last_changed")).alias("date_last_changed"),
+        F.when(hit & F.col("_documents"), F.lit(True)).otherwise(F.col("field_documented")).alias("field_documented"),
+    )

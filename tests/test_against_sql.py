@@ -1,6 +1,6 @@
 """Each job against its reference SQL, on the small, the odd and the medium tables.
 
-A job ``name`` in a module of :mod:`fieldbook.plans` has reference SQL when
+A job ``name`` in a module of :mod:`fieldbook.plans` or :mod:`fieldbook.streaming` has reference SQL when
 the module also defines ``NAME_SQL``.
 """
 
@@ -11,13 +11,19 @@ import pkgutil
 import pytest
 
 import fieldbook.plans
+import fieldbook.streaming
 from tests.oracle import compare, data_root, duck
 
 
+def _modules():
+    for package in (fieldbook.plans, fieldbook.streaming):
+        for info in pkgutil.iter_modules(package.__path__):
+            yield importlib.import_module(f"{package.__name__}.{info.name}")
+
+
 def _cases():
     cases = []
-    for info in pkgutil.iter_modules(fieldbook.plans.__path__):
-        module = importlib.import_module(f"fieldbook.plans.{info.name}")
+    for module in _modules():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if fn.__module__ == module.__name__ and isinstance(sql, str):
