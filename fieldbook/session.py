@@ -89,3 +89,30 @@ def is_local_path(path: str) -> bool:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)
+
+
+_SHIPPED_FLAG = "fieldbook.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for jobs that run Python inside tasks).
+
+    The package is zipped once per session into the shared checkpoint root and
+    added with ``addPyFile``; on a cluster where the package is installed on
+    every node this is harmless.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import fieldbook
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(fieldbook.__file__))
+    target = f"{checkpoint_root(spark)}/fieldbook-{uuid.uuid4().hex[:8]}.zip".replace("file:", "")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_FLAG, "true")

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldbook.session import ship_package
+
 RECEIPT_SCHEMA = "partition int, chunk int, rows long, accepted long, attempts int"
 _RECEIPT_ARROW = pa.schema([("partition", pa.int32()), ("chunk", pa.int32()), ("rows", pa.int64()),
                             ("accepted", pa.int64()), ("attempts", pa.int32())])
@@ -67,6 +69,7 @@ def _send_partition(batches: Iterator[pa.RecordBatch], send: Sender, batch_size:
 def deliver(df: DataFrame, send: Sender, batch_size: int = 1000, retries: int = 10, delay: float = 1.0,
             backoff: float = 2.0) -> DataFrame:
     """Receipts, one per chunk, of sending every row of ``df``."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(lambda it: _send_partition(it, send, batch_size, retries, delay, backoff), RECEIPT_SCHEMA)
 
 

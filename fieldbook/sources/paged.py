@@ -22,6 +22,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from fieldbook.session import ship_package
+
 FORMAT = "fieldbook_pages"
 DEFAULT_PAGE_SIZE = 1000
 
@@ -89,6 +91,7 @@ def parquet_page(options, offset: int, limit: int) -> pa.RecordBatch:
 def paged_read(spark: SparkSession, schema, fetch: str, count: str, page_size: int = DEFAULT_PAGE_SIZE,
                **options: str) -> DataFrame:
     """A DataFrame over a paged remote table."""
+    ship_package(spark)
     spark.dataSource.register(PagedSource)
     reader = spark.read.format(FORMAT).schema(schema).option("fetch", fetch).option("count", count)
     reader = reader.option("page_size", str(page_size))
