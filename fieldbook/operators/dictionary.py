@@ -55,7 +55,7 @@ def pick_attachments(attachments: DataFrame) -> DataFrame:
     them all.  Counted by a grouped aggregate joined back on the dataset id,
     which adaptive execution splits if one dataset holds many rows.
     """
-    flagged = attachments.where(is_true("data_dictionary_attached"))
+    flagged = attachments.where(F.col("data_dictionary_attached"))
     counts = flagged.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
     return (
         flagged.join(counts, "dataset_id")
@@ -81,8 +81,21 @@ def dataset_owners(asset_inventory: DataFrame) -> DataFrame:
 
 
 def dataset_attachment(attachments: DataFrame) -> DataFrame:
-    picked = pick_attachments(attachments).select(F.col("dataset_id").alias("datasetid"), "attachment_url")
-    return one_per_key(picked, "datasetid", ["attachment_url"]).withColumn("_attached", F.lit(True))
+    """One attachment per dataset: the greatest URL among those :func:`pick_attachments` keeps.
+
+    Computed in a single aggregate: a dataset with one flagged attachment
+    keeps it, otherwise its greatest URL containing 'xlsx' (none: no row).
+    """
+    flagged = attachments.where(F.col("data_dictionary_attached") & ~is_empty("dataset_id"))
+    url = F.coalesce(F.col("attachment_url"), F.lit(""))
+    per = flagged.groupBy(F.col("dataset_id").alias("datasetid")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(url).alias("_any"),
+        F.max(F.when(url.contains("xlsx"), url)).alias("_xlsx"),
+    )
+    chosen = F.when(F.col("_n") == 1, F.col("_any")).otherwise(F.col("_xlsx"))
+    return per.select("datasetid", chosen.alias("attachment_url")).where(F.col("attachment_url").isNotNull()).withColumn(
+        "_attached", F.lit(True))
 
 
 def dataset_inventory_entry(dataset_inventory: DataFrame, coordinators: DataFrame) -> DataFrame:
