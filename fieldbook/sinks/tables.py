@@ -60,11 +60,12 @@ def receipts_frame(spark: SparkSession, receipts: list[Row]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, ascii: bool = False) -> None:
-    """CSV with a header line; quotes, newlines and Unicode are kept unless ``ascii`` drops non-ASCII text."""
+    """CSV with a header line; quotes, newlines, edge spaces and Unicode are kept unless ``ascii`` drops non-ASCII text."""
     cols = columns or df.columns
     out = df.select(*[ascii_only(F.col(c).cast("string")).alias(c) if ascii else F.col(c) for c in cols])
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False)
-        .option("multiLine", True).csv(path))
+    # Spark's CSV writer trims cell edges unless told not to; values are kept exactly.
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:
