@@ -191,7 +191,7 @@ def build_master_dictionary(
         is_global.alias("global_field"),
         F.coalesce(F.col("_global_name"), F.lit("")).alias("field_alias"),
         F.coalesce(F.col("_global_definition"), F.lit("")).alias("global_field_definition"),
-        (is_global | ~is_blank("field_definition")).alias("field_documented"),
+        (is_global | ~is_empty("field_definition")).alias("field_documented"),
         excluded.alias("do_not_process"),
         "last_updt_dt_data", "created_date",
     )

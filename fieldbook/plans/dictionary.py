@@ -128,7 +128,7 @@ SELECT columnid, coalesce(datasetid, '') AS datasetid, coalesce(dataset_name, ''
        coalesce(nullif(department_from_inventory, ''), nullif(transform, ''), '') AS department,
        is_global AS global_field, coalesce(gname, '') AS field_alias,
        coalesce(gdef, '') AS global_field_definition,
-       is_global OR NOT (field_definition IS NULL OR field_definition IN ('', ' ')) AS field_documented,
+       is_global OR coalesce(field_definition, '') <> '' AS field_documented,
        attached OR is_global AS do_not_process,
        last_updt_dt_data, created_date
 FROM j
