@@ -324,3 +324,15 @@ def test_load_audit_passes_small_shortfalls_only(spark):
     assert out == [("a", True), ("b", True), ("c", False), ("d", True)]
     lines = rows_of(A.run_summary(A.audit_loads(receipts)), "table_name", "line")
     assert ("ALL", "FAILED") in lines and ("c", "c: 3 of 100 rows loaded, FAILED") in lines
+
+
+def test_steward_identity_conflicts_compare_addresses_loosely_and_names_exactly(spark):
+    from fieldbook.operators.reports import steward_identity_conflicts
+    inv = frame(spark, schemas.ASSET_INVENTORY, [
+        {"u_id": "a", "data_steward_email": " Jo@X.org", "data_steward_name": "Jo Park"},
+        {"u_id": "b", "data_steward_email": "solo@x.org", "data_steward_name": "Solo"},
+    ])
+    m = master(spark, [{"columnid": "c1", "data_steward": "jo@x.org", "data_steward_name": "Joanne Park"},
+                       {"columnid": "c2", "data_steward": "jo@x.org", "data_steward_name": " "},
+                       {"columnid": "c3", "data_steward": "solo@x.org", "data_steward_name": "Solo"}])
+    assert rows_of(steward_identity_conflicts(inv, m)) == [("jo@x.org", 2, "Jo Park; Joanne Park")]
