@@ -42,10 +42,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     state.write_batch(batch, views_path, batch_id)
     stored = spark.read.parquet(views_path).drop("batch")
     affected = _affected_ids(batch, stored)
-    latest = latest_views(stored)
-    parents = latest.join(affected, "id", "left_semi")
-    layers = parents.select(F.try_element_at("childViews", F.lit(1)).alias("id")).where(F.col("id").isNotNull())
-    scope = latest.join(affected.unionByName(layers).distinct(), "id", "left_semi")
+    # Only the affected views and their layers are reduced to their latest versions.
+    layers = stored.join(affected, "id", "left_semi").select(F.try_element_at("childViews", F.lit(1)).alias("id"))
+    scope_ids = affected.unionByName(layers.where(F.col("id").isNotNull())).distinct()
+    scope = latest_views(stored.join(scope_ids, "id", "left_semi"))
     fields = harvest_fields(scope).join(affected.select(F.col("id").alias("systemid")), "systemid", "left_semi")
     marker = affected.select(
         F.col("id").alias("systemid"), *[F.lit(None).cast(t).alias(c) for c, t in _FIELD_TYPES if c != "systemid"]
