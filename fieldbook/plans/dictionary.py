@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fieldbook.operators import dictionary as D
 from fieldbook.sources.tables import Tables
 
-DEFAULT_AS_OF = datetime(2027, 1, 1, 0, 0, 0)
+# Run time used when a job is not given one; fixed so that repeated runs agree.  Pass the real run time.
+DEFAULT_AS_OF = datetime(2027, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def build_master_dictionary(spark: SparkSession, root: str, base_url: str = D.DEFAULT_BASE_URL,
