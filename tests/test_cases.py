@@ -336,3 +336,47 @@ def test_steward_identity_conflicts_compare_addresses_loosely_and_names_exactly(
                        {"columnid": "c2", "data_steward": "jo@x.org", "data_steward_name": " "},
                        {"columnid": "c3", "data_steward": "solo@x.org", "data_steward_name": "Solo"}])
     assert rows_of(steward_identity_conflicts(inv, m)) == [("jo@x.org", 2, "Jo Park; Joanne Park")]
+
+
+def test_worklist_routes_by_pattern_and_parse_result(spark):
+    m = master(spark, [
+        {"columnid": "p1", "datasetid": "p", "data_dictionary_attached": True, "attachment_url": "u?download=true&filename=dd.xlsx"},
+        {"columnid": "p2", "datasetid": "p", "data_dictionary_attached": True, "attachment_url": "u?download=true&filename=dd.xlsx"},
+        {"columnid": "q1", "datasetid": "q", "data_dictionary_attached": True, "attachment_url": "u?download=true&filename=gone.xlsx"},
+        {"columnid": "r1", "datasetid": "r", "data_dictionary_attached": True, "attachment_url": "u?download=true&filename=dd.PDF"},
+        {"columnid": "s1", "datasetid": "s", "data_dictionary_attached": True, "attachment_url": "u/files/x.pdf"},
+        {"columnid": "t1", "datasetid": "t", "data_dictionary_attached": False, "attachment_url": "u.pdf"},
+    ])
+    sh = _dictionary_sheet(spark, "p", [("a", "A")])
+    out = rows_of(I.attachment_worklist(m, sh), "datasetid", "file_name", "field_count", "kind")
+    assert out == [("p", "dd.xlsx", 2, "xlsx"), ("q", "gone.xlsx", 1, "other"), ("r", "dd.PDF", 1, "other"),
+                   ("s", None, 1, "pdf")]
+
+
+def test_parse_failures_name_the_first_reason(spark):
+    rows = [
+        {"path": "attachments/a/x.xlsx", "sheet": "Sheet1", "row_index": 0, "cells": ["t"]},
+        {"path": "attachments/b/x.xlsx", "sheet": "DataDictionary", "row_index": 0, "cells": ["t"]},
+        {"path": "attachments/c/x.xlsx", "sheet": "DataDictionary", "row_index": 4, "cells": ["Field Name", "Definition", "T"]},
+        {"path": "attachments/d/x.xlsx", "sheet": "DataDictionary", "row_index": 4, "cells": ["Name", "Definition", "T", "N"]},
+        {"path": "attachments/e/x.xlsx", "sheet": "DataDictionary", "row_index": 4, "cells": [" Field Name ", "Definition", "T", "N"]},
+    ]
+    out = rows_of(I.attachment_parse_failures(sheet(spark, rows)), "datasetid", "reason")
+    assert out == [("a", "no DataDictionary sheet"), ("b", "no header row"), ("c", "too few columns"), ("d", "missing headers")]
+
+
+def test_submitted_files_take_only_object_elements_of_json_lists(spark):
+    responses = frame(spark, schemas.FORM_RESPONSES, [
+        {"response_id": 1, "submitted_at": "2026-01-01T00:00:00Z", "responses": {
+            "files": '  [{"id": "7", "filename": "a.xlsx", "size": 1}, "text", {"id": null, "filename": "b.xlsx"}]',
+            "lone": '{"id": "8", "filename": "c.xlsx"}', "names": '["x", "y"]', "bad": "[not json", "text": "hello"}},
+        {"response_id": 1, "submitted_at": "2026-01-01T00:00:00Z", "responses": {"files": '[{"id": 7, "filename": "a.xlsx"}]'}},
+    ])
+    assert rows_of(C.submitted_files(responses), "file_name") == [("7_a.xlsx",)]
+
+
+def test_submission_times_parse_iso_forms_only(spark):
+    sh = _upload(spark, [["ds-1_a", "D", "a", "text", "Def", None, None]])
+    for at, expected in (("2026-01-01T10:01:00.123Z", datetime(2026, 1, 1, 10, 1, 0, 123000)),
+                         ("2026-01-01T10:01:00", datetime(2026, 1, 1, 10, 1)), ("01/02/2026", None), (None, None)):
+        assert rows_of(I.steward_submission_rows(sh, _files(spark, at)), "submitted_at") == [(expected,)]
