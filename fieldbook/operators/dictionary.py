@@ -288,3 +288,26 @@ def backend_ids(master: DataFrame, asset_fields: DataFrame, migrations: DataFram
         m = m.join(mig, "datasetid", "left")
         fallback.append(F.col("_migrated"))
     return m.select("columnid", F.coalesce(*fallback, F.col("datasetid")).alias("nbeid"))
+
+
+def purge_report(keys: DataFrame, targets: dict[str, DataFrame], key: str = "columnid") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete ``keys`` from every target table; returns the purged tables and a per-target count report.
+
+    The report has one row per target: table, rows_to_delete (target rows
+    whose key is stale) and rows_deleted (rows before minus rows after).
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    purged, report = {}, None
+    for name, table in targets.items():
+        kept = table.join(distinct, key, "left_anti")
+        purged[name] = kept
+        counts = (
+            table.select(F.lit(1).alias("_before"), F.lit(0).alias("_after"), F.lit(0).alias("_hit"))
+            .unionByName(kept.select(F.lit(0).alias("_before"), F.lit(1).alias("_after"), F.lit(0).alias("_hit")))
+            .unionByName(table.join(distinct, key, "left_semi").select(F.lit(0).alias("_before"), F.lit(0).alias("_after"), F.lit(1).alias("_hit")))
+            .agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"), F.sum("_hit").alias("h"))
+            .select(F.lit(name).alias("table"), F.coalesce(F.col("h"), F.lit(0)).cast("long").alias("rows_to_delete"),
+                    (F.coalesce(F.col("b"), F.lit(0)) - F.coalesce(F.col("a"), F.lit(0))).cast("long").alias("rows_deleted"))
+        )
+        report = counts if report is None else report.unionByName(counts)
+    return purged, report

@@ -42,6 +42,27 @@ def purge_stale_fields(spark: SparkSession, root: str) -> DataFrame:
     return D.stale_keys(t.master_dictionary, t.asset_fields).select("columnid", "datasetid", "field_name")
 
 
+def purge_stale_fields_everywhere(spark: SparkSession, root: str, out_root: str,
+                                  other_targets: dict[str, str] | None = None) -> DataFrame:
+    """Delete stale keys from the master, the public dictionary and any other keyed tables (e.g. field
+    profiles, given as name -> Parquet path); write the purged tables under ``out_root`` and return the
+    per-target report (table, rows_to_delete, rows_deleted).  An empty harvest is refused.
+    """
+    from fieldbook.sinks.tables import EmptyResultError, write_table
+
+    t = Tables(spark, root)
+    if t.asset_fields.limit(1).count() == 0:
+        raise EmptyResultError("refusing to purge against an empty harvest")
+    keys = D.stale_keys(t.master_dictionary, t.asset_fields).select("columnid")
+    targets = {"master_dictionary": t.master_dictionary, "public_dictionary": D.public_dictionary(t.master_dictionary)}
+    for name, path in (other_targets or {}).items():
+        targets[name] = spark.read.parquet(path)
+    purged, report = D.purge_report(keys, targets)
+    for name, df in purged.items():
+        write_table(df, f"{out_root.rstrip('/')}/{name}.parquet", name=name)
+    return report
+
+
 def tombstone_stale_fields(spark: SparkSession, root: str) -> DataFrame:
     """Patch marking valid, unprotected stale fields as private or deleted."""
     t = Tables(spark, root)

@@ -15,7 +15,7 @@ from fieldbook.operators import audit as A
 from fieldbook.operators import catalog as C
 from fieldbook.operators import dictionary as D
 from fieldbook.operators import intake as I
-from fieldbook.operators.relational import apply_patch, delete_keys
+from fieldbook.operators.relational import apply_patch
 from fieldbook.plans.dictionary import DEFAULT_AS_OF
 from fieldbook.schemas import MASTER_COLUMNS
 from fieldbook.session import scratch_path
@@ -66,9 +66,10 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
     ids = D.backend_ids(master, fields)
     master = run.master(apply_patch(master, ids, "columnid", insert=False), "backend_ids")
     if stale == "purge":
-        keys = D.stale_keys(master, fields).select("columnid")
-        run.write("stale_keys", keys)
-        master = run.master(delete_keys(master, keys, "columnid"), "purged")
+        keys = run.write("stale_keys", D.stale_keys(master, fields).select("columnid"))
+        purged, report = D.purge_report(keys, {"master_dictionary": master})
+        run.write("purge_report", report)
+        master = run.master(purged["master_dictionary"], "purged")
     else:
         master = run.master(apply_patch(master, D.tombstones(master, fields), "columnid", insert=False), "tombstoned")
 

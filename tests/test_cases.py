@@ -380,3 +380,29 @@ def test_submission_times_parse_iso_forms_only(spark):
     for at, expected in (("2026-01-01T10:01:00.123Z", datetime(2026, 1, 1, 10, 1, 0, 123000)),
                          ("2026-01-01T10:01:00", datetime(2026, 1, 1, 10, 1)), ("01/02/2026", None), (None, None)):
         assert rows_of(I.steward_submission_rows(sh, _files(spark, at)), "submitted_at") == [(expected,)]
+
+
+def test_purge_reports_per_target(spark):
+    m = master(spark, [{"columnid": "keep"}, {"columnid": "gone"}, {"columnid": "gone2"}])
+    profiles = spark.createDataFrame([("gone", 1), ("keep", 2)], "columnid string, n int")
+    keys = D.stale_keys(m, fields(spark, [{"field_name": "keep", "columnid": "keep"}])).select("columnid")
+    purged, report = D.purge_report(keys, {"master_dictionary": m, "field_profiles": profiles})
+    assert rows_of(purged["master_dictionary"], "columnid") == [("keep",)]
+    assert rows_of(report) == [("field_profiles", 1, 1), ("master_dictionary", 2, 2)]
+
+
+def test_search_pages_and_response_lines_read_with_declared_schemas(spark, tmp_path):
+    from fieldbook.sources.documents import read_json, read_responses, read_search_pages
+    page = tmp_path / "page.json"
+    page.write_text('{"results": [{"view": {"id": "v1", "name": "N", "viewType": "tabular", "flags": [], '
+                    '"columns": [{"id": 1, "fieldName": "a", "dataTypeName": "text"}], '
+                    '"metadata": {"custom_fields": {"Department Metrics": {"Publishing Department": "Parks"}}}}}]}')
+    views = read_search_pages(spark, str(page))
+    assert views.columns == [f.name for f in schemas.CATALOG_VIEWS.fields]
+    assert rows_of(C.harvest_fields(views), "columnid", "department") == [("v1_a", "Parks")]
+    lines = tmp_path / "responses.json"
+    lines.write_text('{"id": 5, "submitted_at": "2026-01-01T00:00:00Z", "responses": {"q": "[{\\"id\\": \\"1\\", \\"filename\\": \\"f.xlsx\\"}]"}}\n')
+    assert rows_of(C.submitted_files(read_responses(spark, str(lines))), "response_id", "file_name") == [(5, "1_f.xlsx")]
+    wrapped = tmp_path / "wrapped.json"
+    wrapped.write_text('{"rows": [{"a": "x"}, {"a": "y"}]}')
+    assert rows_of(read_json(spark, str(wrapped), spark.createDataFrame([], "a string").schema, root="rows")) == [("x",), ("y",)]
