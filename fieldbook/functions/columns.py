@@ -19,7 +19,8 @@ __all__ = [
     "not_true", "is_true", "match_key", "column_id", "TYPE_LABELS", "type_label", "is_dictionary_file",
     "clean_file_name", "file_name_from_url", "file_kind", "base_name", "capitalize", "name_from_email",
     "ascii_only", "from_epoch_seconds", "from_epoch_millis", "parse_iso_time", "to_minute",
-    "percent", "first_non_blank", "string_or_blank", "bool_or_false", "date_stamp",
+    "percent", "first_non_blank", "string_or_blank", "bool_or_false", "date_stamp", "slug", "packet_name",
+    "upload_name", "fill_template", "dataset_page_url",
 ]
 
 
@@ -207,3 +208,29 @@ def bool_or_false(c: Column | str) -> Column:
 def date_stamp(as_of, fmt: str) -> Column:
     """A run time as text, e.g. ``yyyy_MM_dd_`` for packet names."""
     return F.date_format(F.lit(as_of).cast("timestamp"), fmt)
+
+
+def slug(c: Column | str) -> Column:
+    """Lower case with spaces as '_', for job and file names."""
+    return F.regexp_replace(F.lower(col_or(c)), " ", "_")
+
+
+def packet_name(first: Column | str, last: Column | str, as_of) -> Column:
+    """``data_dictionary_{first}_{last}_{yyyy_MM_dd}_.xlsx``."""
+    return F.concat(F.lit("data_dictionary_"), col_or(first), F.lit("_"), col_or(last), F.lit("_"),
+                    date_stamp(as_of, "yyyy_MM_dd"), F.lit("_.xlsx"))
+
+
+def upload_name(file_id: Column | str, filename: Column | str) -> Column:
+    """The landed name of a form upload: ``{id}_{filename}``."""
+    return F.concat(col_or(file_id), F.lit("_"), col_or(filename))
+
+
+def fill_template(template: str, *cs: Column | str) -> Column:
+    """Positional ``%s`` substitution."""
+    return F.format_string(template, *[col_or(c) for c in cs])
+
+
+def dataset_page_url(base_url: str, dataset_id: Column | str) -> Column:
+    """``https://{base}/d/{id}``."""
+    return F.concat(F.lit(f"https://{base_url}/d/"), col_or(dataset_id))

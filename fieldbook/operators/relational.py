@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.functions.columns import is_empty
+from fieldbook.functions.columns import is_empty, is_white
 
 # Largest row count of a side that is broadcast on purpose.  Lookups larger
 # than this are joined by shuffle (or broadcast later by adaptive execution
@@ -172,3 +172,59 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def keep(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Project to ``cols``, ignoring names the frame does not have."""
+    present = set(df.columns)
+    return df.select(*[c for c in cols if c in present])
+
+
+def drop_existing(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Drop every listed column that exists."""
+    return df.drop(*[c for c in cols if c in set(df.columns)])
+
+
+def rename(df: DataFrame, mapping: dict[str, str], inverse: bool = False) -> DataFrame:
+    """Rename by ``mapping`` (or its inverse) in one projection, so renames never chain."""
+    m = {v: k for k, v in mapping.items()} if inverse else mapping
+    return df.select(*[F.col(c).alias(m.get(c, c)) for c in df.columns])
+
+
+def stamp(df: DataFrame, **values) -> DataFrame:
+    """Add constant columns (status, run date, flags)."""
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def filter_values(df: DataFrame, col: str, values: Sequence, exclude: bool = False) -> DataFrame:
+    """Rows whose ``col`` is (or, with ``exclude``, is not) in ``values``; with ``exclude`` a null stays in."""
+    hit = F.coalesce(F.col(col).isin(*values), F.lit(False))
+    return df.where(~hit if exclude else hit)
+
+
+def min_populated(df: DataFrame, cols: Sequence[str], n: int) -> DataFrame:
+    """Rows with at least ``n`` of ``cols`` neither null nor white space only."""
+    filled = sum((F.when(~is_white(c), 1).otherwise(0) for c in cols), F.lit(0))
+    return df.where(filled >= n)
+
+
+def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Row count per group; rows with a null key are left out."""
+    return df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def duplicate_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Keys that occur on more than one row, with their counts."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
+
+
+def with_group_size(df: DataFrame, key: str, name: str = "group_size") -> DataFrame:
+    """Each row with the number of rows sharing its key, counted by an aggregate joined back."""
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return df.join(sizes, df[key].eqNullSafe(sizes[key]), "left").drop(sizes[key])
+
+
+def difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of ``a`` that are not in ``b``."""
+    return a.subtract(b)
