@@ -49,70 +49,84 @@ def publishing_department(metadata: Column | str = "metadata") -> Column:
     return F.try_element_at(section, F.lit(DEPARTMENT_KEY))
 
 
-def _field_rows(exploded: DataFrame, systemid: Column, dataset_name: Column, department: Column, data_type: str,
-                childview: Column, rows_updated: Column, created: Column) -> DataFrame:
-    c = F.col("_c")
-    return exploded.where(~is_white(c["fieldName"])).select(
-        column_id(systemid, c["fieldName"]).alias("columnid"),
-        systemid.alias("systemid"),
-        dataset_name.alias("dataset_name"),
-        department.alias("department"),
-        c["name"].alias("field_name"),
-        c["dataTypeName"].alias("field_type"),
-        type_label(c["renderTypeName"]).alias("field_render_type"),
-        c["fieldName"].alias("field_api_name"),
-        c["description"].alias("field_description"),
-        F.lit(data_type).alias("data_type"),
-        childview.alias("childview"),
-        rows_updated.alias("rowsupdatedat"),
-        created.alias("createdat"),
-        c["id"].alias("_colid"),
-    )
+def field_sources(latest: DataFrame) -> DataFrame:
+    """Per view whose columns become fields: the view's own payload and every dataset that uses it.
+
+    A latest tabular view with flags (an empty list counts) is its own
+    dataset.  A latest geo view with flags uses the layer named by its first
+    child view: the fields carry the parent's id and department, the layer's
+    name, times and columns.  Both uses are read from one pass over the
+    latest views: each view emits itself (with its payload) under its own id
+    and, if it is a geo parent, a pointer under its layer's id; one grouping
+    by that id then brings each layer together with the parents that use it,
+    without joining the latest views to themselves.
+    """
+    first_child = F.try_element_at("childViews", F.lit(1))
+    dept = publishing_department()
+    flagged = F.col("flags").isNotNull()
 
+    def target(systemid, data_type, childview):
+        return F.struct(systemid.alias("systemid"), dept.alias("department"), F.lit(data_type).alias("data_type"),
+                        childview.alias("childview"))
 
-def tabular_fields(latest: DataFrame) -> DataFrame:
-    """One row per column of each latest tabular view that has flags (an empty list counts)."""
-    tab = latest.where((F.col("viewType") == "tabular") & F.col("flags").isNotNull())
-    exploded = tab.select("*", F.explode("columns").alias("_c"))
-    return _field_rows(
-        exploded, F.col("id"), F.col("name"), publishing_department(), "tabular",
-        F.try_element_at("childViews", F.lit(1)),
-        from_epoch_seconds("rowsUpdatedAt"), from_epoch_seconds("createdAt"),
+    payload = F.struct(
+        F.col("name").alias("dataset_name"), "columns",
+        from_epoch_seconds("rowsUpdatedAt").alias("rowsupdatedat"), from_epoch_seconds("createdAt").alias("createdat"),
     )
-
-
-def geo_fields(latest: DataFrame) -> DataFrame:
-    """One row per column of the layer named by each latest geo view with flags.
-
-    Id, department and layer id come from the parent; name and times from the layer.
-    """
-    parents = latest.where((F.col("viewType") == "geo") & F.col("flags").isNotNull()).select(
-        F.col("id").alias("_parent_id"),
-        publishing_department().alias("_parent_department"),
-        F.try_element_at("childViews", F.lit(1)).alias("_layer_id"),
+    as_self = F.struct(
+        F.col("id").alias("key"),
+        F.when((F.col("viewType") == "tabular") & flagged, target(F.col("id"), "tabular", first_child)).alias("target"),
+        payload.alias("payload"),
     )
-    layers = latest.select(
-        F.col("id").alias("_layer_id"), F.col("name").alias("_layer_name"), "columns",
-        F.col("rowsUpdatedAt").alias("_layer_rows"), F.col("createdAt").alias("_layer_created"),
+    as_parent = F.when(
+        (F.col("viewType") == "geo") & flagged & first_child.isNotNull(),
+        F.struct(first_child.alias("key"), target(F.col("id"), "geo", first_child).alias("target"),
+                 F.lit(None).cast(payload_type()).alias("payload")),
     )
-    joined = parents.join(layers, "_layer_id")
-    exploded = joined.select("*", F.explode("columns").alias("_c"))
-    return _field_rows(
-        exploded, F.col("_parent_id"), F.col("_layer_name"), F.col("_parent_department"), "geo",
-        F.col("_layer_id"), from_epoch_seconds("_layer_rows"), from_epoch_seconds("_layer_created"),
+    roles = latest.select(F.explode(F.array(as_self, as_parent)).alias("r")).where(F.col("r").isNotNull())
+    r = F.col("r")
+    grouped = roles.groupBy(r["key"].alias("_key")).agg(
+        F.max_by(r["payload"], F.when(r["payload"].isNotNull(), F.lit(1))).alias("payload"),
+        F.collect_list(r["target"]).alias("targets"),
     )
+    return grouped.where(F.col("payload").isNotNull() & (F.size("targets") > 0))
+
+
+def payload_type() -> str:
+    return ("struct<dataset_name:string,columns:array<struct<id:bigint,name:string,fieldName:string,"
+            "dataTypeName:string,renderTypeName:string,description:string>>,rowsupdatedat:timestamp,createdat:timestamp>")
 
 
 def harvest_fields(views: DataFrame) -> DataFrame:
     """The harvested fields table: tabular and geo fields of the latest views, one row per columnid.
 
-    Where a columnid repeats, the column with the smallest column id is kept.
+    Rows with a null or blank API name are dropped; where a columnid
+    repeats, the column with the smallest column id is kept.
     """
-    latest = latest_views(views)
-    rows = tabular_fields(latest).unionByName(geo_fields(latest))
+    sources = field_sources(latest_views(views))
+    rows = sources.select("payload", F.explode("targets").alias("t")).select(
+        "payload", "t", F.explode("payload.columns").alias("_c")
+    )
+    c, t, p = F.col("_c"), F.col("t"), F.col("payload")
+    fields = rows.where(~is_white(c["fieldName"])).select(
+        column_id(t["systemid"], c["fieldName"]).alias("columnid"),
+        t["systemid"].alias("systemid"),
+        p["dataset_name"].alias("dataset_name"),
+        t["department"].alias("department"),
+        c["name"].alias("field_name"),
+        c["dataTypeName"].alias("field_type"),
+        type_label(c["renderTypeName"]).alias("field_render_type"),
+        c["fieldName"].alias("field_api_name"),
+        c["description"].alias("field_description"),
+        t["data_type"].alias("data_type"),
+        t["childview"].alias("childview"),
+        p["rowsupdatedat"].alias("rowsupdatedat"),
+        p["createdat"].alias("createdat"),
+        c["id"].alias("_colid"),
+    )
     order = [-F.coalesce(F.col("_colid"), F.lit(-(2 ** 62))), F.col("field_name"), F.col("field_type"),
              F.col("field_description")]
-    best = latest_per_key(rows, "columnid", order)
+    best = latest_per_key(fields, "columnid", order)
     return best.select(*FIELD_COLUMNS)
 
 
