@@ -177,34 +177,48 @@ def fields_only_in_attachment(master: DataFrame, sheet_rows: DataFrame, global_f
 
 
 def attachment_match_report(master: DataFrame, sheet_rows: DataFrame, global_fields: DataFrame) -> DataFrame:
-    """Per parsed dataset: matched fields, fields only on each side, and each side's total."""
-    names = global_names(global_fields)
-    sheet = _keyed_sheet(sheet_rows)
-    m = _with_global_flag(_master_matches(master, sheet), names)
-    non_global = not_true("global_field") & ~F.col("_global_name")
-    master_side = m.groupBy("datasetid").agg(
-        F.count_if(F.col("_matched")).alias("matched_cnt"),
-        F.count_if(non_global & (~F.col("_matched") | ~F.coalesce(F.col("_any_def"), F.lit(False)))).alias("only_in_master"),
-        F.count_if(non_global).alias("tot_fields_in_master"),
-        F.max("dataset_name").alias("dataset_name"),
-    )
-    s = _with_global_flag(sheet.where(F.col("field_name").isNotNull()), names)
-    mkeys = master.select("datasetid", match_key("field_name").alias("_key")).where(F.col("_key").isNotNull()).distinct().withColumn("_in_master", F.lit(True))
-    s = s.join(mkeys, ["datasetid", "_key"], "left")
-    sheet_side = s.groupBy("datasetid").agg(
-        F.count_if(~F.col("_global_name")).alias("tot_fields_in_attch"),
-        F.count_if(~F.col("_global_name") & F.col("_in_master").isNull()).alias("only_in_attached"),
+    """Per parsed dataset: matched fields, fields only on each side, and each side's total.
+
+    Both sides are first reduced to one row per (dataset, match key) with
+    the counts the report needs; one full outer join of those two small
+    tables then gives every figure, so the sheet and the master are each
+    read once and no sheet row is paired with a master row.
+    """
+    sheet = _keyed_sheet(sheet_rows).groupBy("datasetid", "_key").agg(
+        F.count_if(F.col("field_name").isNotNull()).alias("_s_rows"),
+        F.max(~is_white("definition")).alias("_any_def"),
+        F.lit(True).alias("_in_sheet"),
     )
-    parsed = sheet.select("datasetid").distinct()
-    out = parsed.join(master_side, "datasetid", "left").join(sheet_side, "datasetid", "left")
+    mrows = master.select("datasetid", "dataset_name", "global_field", match_key("field_name").alias("_key"))
+    mside = mrows.groupBy("datasetid", "_key").agg(
+        F.count(F.lit(1)).alias("_m_rows"),
+        F.count_if(not_true("global_field")).alias("_m_local"),
+        F.max("dataset_name").alias("_name"),
+        F.lit(True).alias("_in_master"),
+    )
+    both = sheet.join(mside, (sheet.datasetid == mside.datasetid) & (sheet._key == mside._key), "full").select(
+        F.coalesce(sheet.datasetid, mside.datasetid).alias("datasetid"),
+        F.coalesce(sheet._key, mside._key).alias("_key"),
+        "_s_rows", "_any_def", "_in_sheet", "_m_rows", "_m_local", "_name", "_in_master",
+    )
+    both = _with_global_flag(both, global_names(global_fields))
+    local = ~F.col("_global_name")
+    in_sheet, in_master = F.col("_in_sheet").isNotNull(), F.col("_in_master").isNotNull()
     z = F.lit(0).cast("long")
-    return out.select(
+    per = both.groupBy("datasetid").agg(
+        F.max(in_sheet).alias("_parsed"),
+        F.max("_name").alias("dataset_name"),
+        F.sum(F.when(in_sheet & in_master, F.col("_m_rows")).otherwise(z)).alias("matched_cnt"),
+        F.sum(F.when(local & in_master & (~in_sheet | ~F.coalesce(F.col("_any_def"), F.lit(False))), F.col("_m_local"))
+              .otherwise(z)).alias("only_in_master"),
+        F.sum(F.when(local & in_sheet, F.col("_s_rows")).otherwise(z)).alias("tot_fields_in_attch"),
+        F.sum(F.when(local & in_sheet & ~in_master, F.col("_s_rows")).otherwise(z)).alias("only_in_attached"),
+        F.sum(F.when(local & in_master, F.col("_m_local")).otherwise(z)).alias("tot_fields_in_master"),
+    )
+    return per.where(F.col("_parsed")).select(
         "datasetid", "dataset_name",
-        F.coalesce("matched_cnt", z).alias("matched_cnt"),
-        F.coalesce("only_in_master", z).alias("only_in_master"),
-        F.coalesce("tot_fields_in_attch", z).alias("tot_fields_in_attch"),
-        F.coalesce("only_in_attached", z).alias("only_in_attached"),
-        F.coalesce("tot_fields_in_master", z).alias("tot_fields_in_master"),
+        *[F.col(c).cast("long").alias(c) for c in ("matched_cnt", "only_in_master", "tot_fields_in_attch",
+                                                    "only_in_attached", "tot_fields_in_master")],
     )
 
 
