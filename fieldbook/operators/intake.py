@@ -313,15 +313,37 @@ def _routed(submissions: DataFrame, master: DataFrame) -> DataFrame:
     return submissions.join(m, submissions.columnid == m._mid, "left")
 
 
-def matched_submissions(submissions: DataFrame, master: DataFrame) -> DataFrame:
-    """Submission rows for workable, unprotected master fields."""
+MATCHED_COLUMNS = ("path", "sheet", "row_index", "columnid", "field_definition", "field_alias", "field_type_flag",
+                   "status", "date_last_changed", "field_documented")
+
+
+def _matched_with_state(submissions: DataFrame, master: DataFrame) -> DataFrame:
+    """Matched rows carrying the master row's status and change time, from one lookup of the master."""
     r = _routed(submissions, master).where(F.col("_workable") & ~F.col("_protected"))
     return r.select(
         "path", "sheet", "row_index", "columnid", "field_definition", "field_alias", "field_type_flag",
         F.lit(S.SUBMITTED_BY_STEWARD).alias("status"),
         F.col("submitted_at").alias("date_last_changed"),
-        "field_documented",
+        "field_documented", "_master_status", "_master_changed",
+    )
+
+
+def matched_submissions(submissions: DataFrame, master: DataFrame) -> DataFrame:
+    """Submission rows for workable, unprotected master fields."""
+    return _matched_with_state(submissions, master).select(*MATCHED_COLUMNS)
+
+
+def accepted_submissions(submissions: DataFrame, master: DataFrame) -> DataFrame:
+    """Matched rows that may overwrite, routed and judged against one lookup of the master."""
+    return _accepted(_matched_with_state(submissions, master))
+
+
+def _accepted(matched: DataFrame) -> DataFrame:
+    submitted = F.coalesce(F.col("_master_status"), F.lit("")).isin(*S.SUBMITTED)
+    later = F.col("date_last_changed").isNotNull() & (
+        F.col("_master_changed").isNull() | (to_minute("date_last_changed") > to_minute("_master_changed"))
     )
+    return matched.where(~submitted | later).select(*MATCHED_COLUMNS)
 
 
 def unmatched_submissions(submissions: DataFrame, master: DataFrame) -> DataFrame:
@@ -340,12 +362,7 @@ def accept_submissions(matched: DataFrame, master: DataFrame) -> DataFrame:
         F.col("columnid").alias("_mid"), F.col("status").alias("_master_status"),
         F.col("date_last_changed").alias("_master_changed"),
     )
-    r = matched.join(m, matched.columnid == m._mid, "left")
-    submitted = F.coalesce(F.col("_master_status"), F.lit("")).isin(*S.SUBMITTED)
-    later = F.col("date_last_changed").isNotNull() & (
-        F.col("_master_changed").isNull() | (to_minute("date_last_changed") > to_minute("_master_changed"))
-    )
-    return r.where(~submitted | later).select(*matched.columns)
+    return _accepted(matched.join(m, matched.columnid == m._mid, "left"))
 
 
 def merge_submissions(master: DataFrame, accepted: DataFrame) -> DataFrame:

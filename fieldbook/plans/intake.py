@@ -77,7 +77,7 @@ def unmatched_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def accept_steward_submissions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return I.accept_submissions(matched_submissions(spark, root), t.master_dictionary)
+    return I.accepted_submissions(steward_submission_rows(spark, root), t.master_dictionary)
 
 
 def merge_steward_submissions(spark: SparkSession, root: str) -> DataFrame:

@@ -79,7 +79,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
     attached = I.attachment_definition_patch(master, t.sheet_rows, as_of)
     master = run.master(apply_patch(master, attached, "columnid", insert=False), "attachments")
     submissions = I.steward_submission_rows(t.sheet_rows, C.submitted_files(t.form_responses))
-    accepted = I.accept_submissions(I.matched_submissions(submissions, master), master)
+    accepted = I.accepted_submissions(submissions, master)
     run.write("unmatched_submissions", I.unmatched_submissions(submissions, master))
     merged = I.merge_submissions(master, accepted)
     master = run.master(apply_patch(master, merged, "columnid", insert=False), "stewards")

@@ -127,7 +127,7 @@ def run_steward_submissions(spark: SparkSession, root: str, out_root: str) -> Da
     run.table("rejected_submission_rows", I.rejected_submission_rows(t.sheet_rows, files))
     subs = run.table("steward_submission_rows", I.steward_submission_rows(t.sheet_rows, files))
     run.table("unmatched_submissions", I.unmatched_submissions(subs, t.master_dictionary))
-    accepted = I.accept_submissions(I.matched_submissions(subs, t.master_dictionary), t.master_dictionary)
+    accepted = I.accepted_submissions(subs, t.master_dictionary)
     run.upsert_master(t.master_dictionary, I.merge_submissions(t.master_dictionary, accepted))
     return run.done()
 
