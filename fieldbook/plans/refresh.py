@@ -62,16 +62,16 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
     )
     master = run.master(D.refresh_master(t.master_dictionary, built), "rebuilt")
 
-    # Backend ids, then stale fields: delete them everywhere, or mark them.
-    ids = D.backend_ids(master, fields)
-    master = run.master(apply_patch(master, ids, "columnid", insert=False), "backend_ids")
+    # Backend ids and stale fields in one new version: stale rows are deleted (with a report) or marked.
+    with_ids = apply_patch(master, D.backend_ids(master, fields), "columnid", insert=False)
     if stale == "purge":
         keys = run.write("stale_keys", D.stale_keys(master, fields).select("columnid"))
         purged, report = D.purge_report(keys, {"master_dictionary": master})
         run.write("purge_report", report)
-        master = run.master(purged["master_dictionary"], "purged")
+        master = run.master(with_ids.join(keys, "columnid", "left_anti"), "ids_purged")
     else:
-        master = run.master(apply_patch(master, D.tombstones(master, fields), "columnid", insert=False), "tombstoned")
+        marks = D.tombstones(master, fields)
+        master = run.master(apply_patch(with_ids, marks, "columnid", insert=False), "ids_tombstoned")
 
     # Definitions, in order: portal descriptions, attached dictionaries, steward workbooks.
     portal = D.portal_definitions(master, fields, as_of)

@@ -30,3 +30,16 @@ def test_second_refresh_is_a_fixpoint(spark):
     assert rows_of(spark.read.parquet(final1)) == rows_of(spark.read.parquet(final2))
     stale = [r for r in receipts2 if r.table_name == "stale_keys"][0]
     assert stale.loaded_rows == 0
+
+
+def test_tombstone_mode_marks_instead_of_deleting(spark):
+    from pyspark.sql import functions as F
+
+    root = data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="refresh-t-")
+    receipts = refresh(spark, root, out, stale="tombstone").collect()
+    assert all(r.success for r in receipts)
+    versions = sorted(r.path for r in receipts if os.path.basename(r.path).startswith("master_"))
+    rebuilt, marked = spark.read.parquet(versions[0]), spark.read.parquet(versions[1])
+    assert marked.count() == rebuilt.count()
+    assert marked.where(F.col("privateordeleted")).count() >= rebuilt.where(F.col("privateordeleted")).count()
