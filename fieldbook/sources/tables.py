@@ -25,16 +25,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables under one root: ``Tables(spark, root).asset_fields``."""
+    """Lazy access to the tables under one root: ``Tables(spark, root).asset_fields``.
+
+    Each table is resolved once per instance (one file listing), then the
+    same DataFrame is handed out; a job takes a fresh instance per run.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
