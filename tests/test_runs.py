@@ -31,3 +31,16 @@ def test_run_lands_what_it_reports(spark, run, kwargs):
     masters = [r for r in receipts if r.table_name == "master_dictionary"]
     for r in masters:
         assert spark.read.parquet(r.path).columns == list(MASTER_COLUMNS)
+
+
+def test_purge_everywhere_reports_and_writes_each_target(spark):
+    from fieldbook.plans.dictionary import purge_stale_fields, purge_stale_fields_everywhere
+
+    root = data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="purge-")
+    report = {r.table: r for r in purge_stale_fields_everywhere(spark, root, out).collect()}
+    stale = purge_stale_fields(spark, root).count()
+    assert report["master_dictionary"].rows_to_delete == stale == report["master_dictionary"].rows_deleted
+    assert report["public_dictionary"].rows_to_delete == report["public_dictionary"].rows_deleted
+    kept = spark.read.parquet(os.path.join(out, "master_dictionary.parquet"))
+    assert kept.join(purge_stale_fields(spark, root), "columnid", "left_semi").count() == 0
