@@ -15,6 +15,9 @@ RUNS = [
     (runs.run_publish, {}),
     (runs.run_master_patch, {"which": "portal_definitions"}),
     (runs.run_master_patch, {"which": "mark_for_review"}),
+    (runs.run_master_patch, {"which": "backend_ids"}),
+    (runs.run_master_patch, {"which": "tombstones"}),
+    (runs.run_master_patch, {"which": "newly_documented"}),
     (runs.run_attachment_definitions, {}),
     (runs.run_steward_submissions, {}),
     (runs.run_review, {}),
