@@ -33,8 +33,9 @@ class RefreshRun:
 
     def write(self, name: str, df: DataFrame, refuse_empty: bool = False) -> DataFrame:
         path = f"{self.out_root}/{name}.parquet"
-        self.receipts.append(write_table(df, path, name=name, refuse_empty=refuse_empty))
-        return self.spark.read.parquet(path)
+        receipt, landed = write_table(df, path, name=name, refuse_empty=refuse_empty, with_table=True)
+        self.receipts.append(receipt)
+        return landed
 
     def master(self, df: DataFrame, stage: str) -> DataFrame:
         self.version += 1

@@ -28,12 +28,13 @@ def _remove_own_output(path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "overwrite",
-                refuse_empty: bool = False, partition_by: list[str] | None = None) -> Row:
+                refuse_empty: bool = False, partition_by: list[str] | None = None, with_table: bool = False):
     """Write ``df`` as Parquet at ``path`` and return a receipt.
 
     With ``refuse_empty`` an empty result is not left in place: the rows
     this call just wrote (none) are removed again and the call fails, so the
-    caller keeps its previous table.
+    caller keeps its previous table.  With ``with_table`` the written table is
+    returned too, read back once, as ``(receipt, DataFrame)``.
     """
     spark = df.sparkSession
     existed = is_local_path(path) and os.path.exists(path.replace("file:", ""))
@@ -48,9 +49,11 @@ def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "
         if not existed:
             _remove_own_output(path)
         raise EmptyResultError(f"refusing to replace {name or path} with an empty result")
-    loaded_rows = spark.read.parquet(path).count()
-    return Row(table_name=name or path, path=path, source_rows=source_rows, loaded_rows=loaded_rows,
-               outcome="SUCCESS" if source_rows == loaded_rows else "FAILED")
+    landed = spark.read.parquet(path)
+    loaded_rows = landed.count()
+    receipt = Row(table_name=name or path, path=path, source_rows=source_rows, loaded_rows=loaded_rows,
+                  outcome="SUCCESS" if source_rows == loaded_rows else "FAILED")
+    return (receipt, landed) if with_table else receipt
 
 
 def receipts_frame(spark: SparkSession, receipts: list[Row]) -> DataFrame:
