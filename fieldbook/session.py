@@ -97,17 +97,18 @@ _SHIPPED_FLAG = "fieldbook.package.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for jobs that run Python inside tasks).
 
-    The package is zipped once per session into the shared checkpoint root and
-    added with ``addPyFile``; on a cluster where the package is installed on
-    every node this is harmless.
+    The package is zipped once per session into a temporary folder of the
+    driver; ``addPyFile`` hands it to every executor over Spark's own file
+    service, so no shared folder is needed.  On a cluster where the package
+    is installed on every node this is harmless.
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    if spark.conf.get(_SHIPPED_FLAG, "false") == spark.sparkContext.applicationId:
         return
     import fieldbook
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(fieldbook.__file__))
-    target = f"{checkpoint_root(spark)}/fieldbook-{uuid.uuid4().hex[:8]}.zip".replace("file:", "")
+    target = f"{tempfile.mkdtemp(prefix='fieldbook-package-')}/fieldbook-{uuid.uuid4().hex[:8]}.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(package_dir):
             for name in files:
@@ -115,4 +116,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    spark.conf.set(_SHIPPED_FLAG, spark.sparkContext.applicationId)
