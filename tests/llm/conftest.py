@@ -10,3 +10,12 @@ def documents(spark):
         return spark.createDataFrame([(i, t, "en", "a", None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
 
     return make
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Set how many rows reach a Python worker at once, so that groups run over batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    yield lambda rows: spark.conf.set(name, rows)
+    spark.conf.set(name, before)

@@ -47,9 +47,10 @@ def made_up_rows(seed):
     return [(3 * i + 1, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_all_pairs(documents, seed):
+@pytest.mark.parametrize("seed, batch", [(1, 10000), (2, 3)])
+def test_equals_all_pairs(documents, small_batches, seed, batch):
     rows = made_up_rows(seed)
+    small_batches(batch)
     assert sorted(map(tuple, similar_documents(documents(rows)).collect())) == expected(rows)
 
 
