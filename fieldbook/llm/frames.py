@@ -18,7 +18,11 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` as long and ``text`` as UTF-8 bytes, a null text as no bytes; other columns are left out."""
+    """``doc_id`` as long and ``text`` as UTF-8 bytes, a null text as no bytes; other columns are left out.
+
+    Texts are mostly read by Python tasks, so this also makes the package importable there.
+    """
+    ship_package(docs.sparkSession)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b"")).alias("text"),
@@ -52,10 +56,11 @@ def long_lists(parts: list) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def map_texts(docs: DataFrame, make: Callable[[pa.Array, list[bytes]], Iterator[dict]], schema: str) -> DataFrame:
-    """Run ``make(ids, texts)`` over the batches of ``id_and_text(docs)``; it yields columns by name."""
-    spark = docs.sparkSession
-    ship_package(spark)
+def map_texts(docs: DataFrame, make: Callable[..., Iterator[dict]], schema: str, numbered: bool = False) -> DataFrame:
+    """Run ``make(ids, texts)`` over the batches of ``id_and_text(docs)``; it yields columns by name.
+
+    ``numbered`` adds a third argument: a number for each row that no other row has, also where rows repeat.
+    """
     target = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +68,8 @@ def map_texts(docs: DataFrame, make: Callable[[pa.Array, list[bytes]], Iterator[
 
         fields = to_arrow_schema(target)
         for batch in batches:
-            for columns in make(batch.column(0), batch.column(1).to_pylist()):
+            for columns in make(batch.column(0), batch.column(1).to_pylist(), *(c.to_numpy() for c in batch.columns[2:])):
                 yield record_batch(columns, fields)
 
-    return id_and_text(docs).mapInArrow(run, target)
+    texts = id_and_text(docs)
+    return (texts.withColumn("row", F.monotonically_increasing_id()) if numbered else texts).mapInArrow(run, target)

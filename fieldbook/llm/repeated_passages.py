@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 
 from fieldbook.llm import words as W
 from fieldbook.llm.frames import id_and_text, read, record_batch, written
-from fieldbook.session import ship_package
 
 LENGTH = 100
 NO_ID = -(2**63)
@@ -85,12 +84,13 @@ ROWS = "anchor long, reach long, doc_id long, start int, windows int"
 FOUND = "doc_id long, start int, windows int, repeated boolean"
 
 
-def repeats(rows: DataFrame) -> DataFrame:
+def repeats(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """Sort ranked positions and tell which repeat an earlier one throughout, and which may do so in part.
 
     Rows are ``anchor, reach, doc_id, start, windows``.  A row whose two ranks stood before is
     repeated; the first of two or more reaches of one anchor is in question; the rest occur once.
-    Rows arrive as a sorted stream, so a rank of any frequency takes no memory.
+    Rows are dealt by ``anchor``, or by both ranks where only repeated ones are asked for, and arrive
+    as a sorted stream, so a rank of any frequency takes no memory.
     """
     schema = StructType.fromDDL(FOUND)
 
@@ -123,7 +123,7 @@ def repeats(rows: DataFrame) -> DataFrame:
             chosen = repeated | asked
             yield record_batch({"doc_id": rows[chosen, 2], "start": rows[chosen, 3], "windows": rows[chosen, 4], "repeated": repeated[chosen]}, fields)
 
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "reach", "doc_id", "start").mapInArrow(run, schema)
+    return rows.repartition(*dealt_by).sortWithinPartitions("anchor", "reach", "doc_id", "start").mapInArrow(run, schema)
 
 
 def _known(docs: DataFrame) -> DataFrame:
@@ -137,7 +137,6 @@ def _places(found: DataFrame) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, start, windows``: runs of window starts whose ``length`` bytes also start earlier."""
-    ship_package(docs.sparkSession)
     texts, schema = _known(docs), StructType.fromDDL(ROWS)
 
     def sparse(batches):
@@ -161,9 +160,9 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield record_batch({"anchor": ranks[place].view(np.int64), "reach": ranks[place + length - size].view(np.int64), "start": place,
                                     "doc_id": np.full(len(place), doc_id), "windows": np.ones(len(place), np.int32)}, to_arrow_schema(schema))
 
-    found = written(repeats(texts.mapInArrow(sparse, schema)), "reaches")
+    found = written(repeats(texts.mapInArrow(sparse, schema), "anchor"), "reaches")
     asked = texts.join(_places(found.where("not repeated")), "doc_id").select("doc_id", "text", "starts", "windows")
-    single = repeats(asked.mapInArrow(every, schema))
+    single = repeats(asked.mapInArrow(every, schema), "anchor", "reach")
     return found.where("repeated").unionByName(single.where("repeated")).select("doc_id", "start", "windows")
 
 

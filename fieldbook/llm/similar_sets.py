@@ -9,8 +9,9 @@ Three things keep hot groups cheap without losing a link between different sets:
 * equal sets are one set from the start;
 * shingles are ordered by how often the whole collection holds them (from a count sketch of fixed
   size), so a passage that many documents share sits at the far end of their lists;
-* each inverted list only names one leader with its members; the members of a leader are compared
-  with one another in blocks of bounded size, which return a spanning forest of the links.
+* each inverted list only names one leader with its members; the members of a leader are cut where
+  their sizes are too far apart to be linked, and compared with one another in blocks of bounded
+  size, which return a spanning forest of the links.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -212,13 +213,19 @@ def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a, b`` between the keys of different sets that span every component of the exact join."""
-    near = written(leaders(signed), "leaders")
-    blocks = near.groupBy("leader").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    by_size = Window.partitionBy("leader").orderBy("n", "set_key")
+    too_large = F.coalesce(percent * F.col("n") > 100 * F.lag("n").over(by_size), F.lit(False)).cast("int")
+    near = (leaders(signed).withColumn("gap", too_large)
+            .withColumn("size_run", F.sum("gap").over(by_size.rowsBetween(Window.unboundedPreceding, 0))))
+    near = written(near.select("leader", "size_run", "set_key", "n"), "leaders")
+    group = ["leader", "size_run"]
+    blocks = near.groupBy(group).agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+        F.count("*").alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64("set_key", "leader"), F.col("blocks")).cast("int")
-    dealt = (near.join(blocks, "leader").withColumn("own", own)
-             .select("leader", "set_key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("leader", "set_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    near = written(near.join(blocks, group).select(*group, "set_key", "blocks", own.alias("own")), "members")
+    dealt = (near.select(*group, "set_key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select(*group, "set_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     wanted = signed.join(near.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
 
@@ -234,7 +241,7 @@ def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> Dat
         apart = root != np.arange(len(root))
         return pd.DataFrame({"a": keys[apart], "b": keys[root[apart]]})
 
-    return dealt.join(sets, "set_key").groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long")
+    return dealt.join(sets, "set_key").groupBy(*group, "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
