@@ -17,8 +17,8 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` as long and ``text`` as UTF-8 bytes, a null text as no bytes; other columns are left out.
+def id_and_text(docs: DataFrame, *also: str) -> DataFrame:
+    """``doc_id`` as long, ``text`` as UTF-8 bytes, a null text as no bytes, and the columns named; others are left out.
 
     Texts are mostly read by Python tasks, so this also makes the package importable there.
     """
@@ -26,6 +26,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b"")).alias("text"),
+        *also,
     )
 
 
@@ -56,10 +57,11 @@ def long_lists(parts: list) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def map_texts(docs: DataFrame, make: Callable[..., Iterator[dict]], schema: str, numbered: bool = False) -> DataFrame:
+def map_texts(docs: DataFrame, make: Callable[..., Iterator[dict]], schema: str, numbered: bool = False, also: tuple = ()) -> DataFrame:
     """Run ``make(ids, texts)`` over the batches of ``id_and_text(docs)``; it yields columns by name.
 
-    ``numbered`` adds a third argument: a number for each row that no other row has, also where rows repeat.
+    ``also`` names columns to hand on as further arguments.  ``numbered`` adds one more: a number for
+    each row that no other row has, also where rows repeat.
     """
     target = StructType.fromDDL(schema)
 
@@ -68,8 +70,8 @@ def map_texts(docs: DataFrame, make: Callable[..., Iterator[dict]], schema: str,
 
         fields = to_arrow_schema(target)
         for batch in batches:
-            for columns in make(batch.column(0), batch.column(1).to_pylist(), *(c.to_numpy() for c in batch.columns[2:])):
+            for columns in make(batch.column(0), batch.column(1).to_pylist(), *batch.columns[2:]):
                 yield record_batch(columns, fields)
 
-    texts = id_and_text(docs)
+    texts = id_and_text(docs, *also)
     return (texts.withColumn("row", F.monotonically_increasing_id()) if numbered else texts).mapInArrow(run, target)

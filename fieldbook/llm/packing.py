@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, path: str, length: int = LENGTH) -> DataFrame:
     def make(doc_ids, texts: list[bytes], numbers):
         ids = _tokenizer(path)
         out = {c: [] for c in ("row", "doc_id", "piece", "start", "length", "ids_crc32")}
-        for row, doc_id, text in zip(numbers.tolist(), doc_ids.to_pylist(), texts):
+        for row, doc_id, text in zip(numbers.to_pylist(), doc_ids.to_pylist(), texts):
             data = ids(text.decode("utf-8", "replace")) + bytes(4)
             cuts = [0, *range(len(data) % size or size, len(data) + 1, size)]
             for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -89,7 +89,7 @@ def token_counts(docs: DataFrame, path: str, limit: int = LIMIT) -> DataFrame:
             for column, value in zip(out.values(), values):
                 column.append(value)
 
-        for row, doc_id, text in zip(numbers.tolist(), ids.to_pylist(), texts):
+        for row, doc_id, text in zip(numbers.to_pylist(), ids.to_pylist(), texts):
             total = 0
             for term, times in Counter(pretokens(text)).items():
                 if (n := known.get(term)) is None:

@@ -1,6 +1,6 @@
 """Words and shingles of many texts at once, as numpy arrays.
 
-A word is a run of bytes other than the ASCII white space ``\\x20 \\x09-\\x0D``; A-Z count as a-z.
+A word is a run of bytes other than the ASCII white space ``\\x20 \\x09-\\x0D``; A-Z count as a-z unless asked.
 Words and shingles are known by 64-bit hashes that depend on their text alone, so every task
 gives the same word the same number.  Texts are taken in slices of a few megabytes, which
 bounds the memory a task needs whatever its batches hold; only a single text may exceed a slice.
@@ -16,8 +16,8 @@ SLICE_BYTES = 1 << 20
 SHINGLE = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -51,10 +51,11 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield first, len(texts)
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and where each text's words begin (one entry more than texts)."""
-    data = np.frombuffer(b"\n" + b"\n".join(texts).lower() + b"\n", np.uint8)
-    space = _SPACE[data]
+    joined = b"\n" + b"\n".join(texts) + b"\n"
+    data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
+    space = SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
