@@ -75,3 +75,28 @@ def map_texts(docs: DataFrame, make: Callable[..., Iterator[dict]], schema: str,
 
     texts = id_and_text(docs, *also)
     return (texts.withColumn("row", F.monotonically_increasing_id()) if numbered else texts).mapInArrow(run, target)
+
+
+def summed_vector(texts: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], "np.ndarray"], parts: int = 64) -> "np.ndarray":
+    """Add up one vector from each task over ``texts``, cut in ``parts``; its size must not depend on the data."""
+    import numpy as np
+
+    schema = StructType.fromDDL("part int, type string, numbers binary")
+
+    def one(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        cut = np.array_split(make(batches), parts)
+        yield record_batch({"part": range(parts), "type": [c.dtype.str for c in cut], "numbers": [c.tobytes() for c in cut]}, to_arrow_schema(schema))
+
+    def add(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, kind, numbers in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(numbers, kind)
+        yield record_batch({"part": list(sums), "type": [x.dtype.str for x in sums.values()], "numbers": [x.tobytes() for x in sums.values()]}, to_arrow_schema(schema))
+
+    found = texts.mapInArrow(one, schema).repartition(parts, "part").mapInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r.numbers, r.type) for r in sorted(found)]) if found else None

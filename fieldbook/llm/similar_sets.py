@@ -28,11 +28,10 @@ from pyspark.sql.types import StructType
 
 from fieldbook.llm import words as W
 from fieldbook.llm.components import components
-from fieldbook.llm.frames import id_and_text, long_lists, map_texts, read, record_batch, written
+from fieldbook.llm.frames import id_and_text, long_lists, map_texts, read, record_batch, summed_vector, written
 
 PERCENT = 80
 SKETCH = 1 << 20
-SKETCH_PARTS = 64
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 1 << 20
 
@@ -87,35 +86,16 @@ def set_key(shingle_set: np.ndarray) -> int:
 
 def shingle_sketch(docs: DataFrame) -> np.ndarray:
     """How many sets hold each shingle, added up in a fixed number of counters (an upper bound for each)."""
-    spark, size = docs.sparkSession, SKETCH // SKETCH_PARTS
-    schema = StructType.fromDDL("part int, counts binary")
 
     def count(batches):
-        from pyspark.sql.pandas.types import to_arrow_schema
-
         counts = np.zeros(SKETCH, np.int64)
         for batch in batches:
             for one in document_sets(batch.column(1).to_pylist()):
-                if len(one) < SKETCH // 64:
-                    np.add.at(counts, (one % np.uint64(SKETCH)).astype(np.int64), 1)
-                else:
-                    counts += np.bincount((one % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
-        yield record_batch({"part": range(SKETCH_PARTS), "counts": [c.tobytes() for c in counts.reshape(SKETCH_PARTS, size)]}, to_arrow_schema(schema))
+                np.add.at(counts, (one % np.uint64(SKETCH)).astype(np.int64), 1)
+        return counts
 
-    def add(batches):
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield record_batch({"part": list(sums), "counts": [x.tobytes() for x in sums.values()]}, to_arrow_schema(schema))
-
-    parts = id_and_text(docs).mapInArrow(count, schema).repartition(SKETCH_PARTS, "part").mapInArrow(add, schema)
-    out = np.zeros((SKETCH_PARTS, size), np.int64)
-    for part, counts in parts.collect():  # a fixed size: SKETCH numbers
-        out[part] = np.frombuffer(counts, np.int64)
-    return out.reshape(-1)
+    counts = summed_vector(id_and_text(docs), count)
+    return np.zeros(SKETCH, np.int64) if counts is None else counts
 
 
 def lookup_keys(one: np.ndarray, counts: np.ndarray, light: int, percent: int) -> np.ndarray:

@@ -51,8 +51,11 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield first, len(texts)
 
 
-def hashed_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and where each text's words begin (one entry more than texts)."""
+def hashed_words(texts: list[bytes], lower: bool = True, endings: bool = False) -> tuple[np.ndarray, ...]:
+    """The hash of every word in order, and where each text's words begin (one entry more than texts).
+
+    ``endings`` adds each word's last three bytes as a number.
+    """
     joined = b"\n" + b"\n".join(texts) + b"\n"
     data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
     space = SPACE[data]
@@ -61,8 +64,13 @@ def hashed_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(_BASE, len(data)), out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * power_table(_INVERSE, len(data))[starts])
-    begins = np.cumsum([1] + [len(t) + 1 for t in texts])
-    return words, np.searchsorted(starts, begins)
+    begins = np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
+    if not endings:
+        return words, begins
+    last = np.zeros(len(starts), np.uint64)
+    for i in (1, 2, 3):
+        last = last * np.uint64(256) + np.where(ends - i >= starts, data[ends - i], 0).astype(np.uint64)
+    return words, begins, last
 
 
 def shingles(words: np.ndarray, width: int = SHINGLE) -> np.ndarray:
