@@ -7,8 +7,9 @@ so edit distance becomes Hamming distance, and samples of steps serve as hash ke
 
 Documents are read from every word whose hash is the least of three neighbours, items from every word
 of theirs.  The number of keys follows from the wanted recall: items with as many random edits as
-are allowed show how often steps agree.  Where a key agrees, the exact edit distance between the item
-and the best matching part of the document around it decides.
+are allowed show how often steps agree.  Where a key agrees and the Hamming distance of the whole walks
+is not that of unrelated texts, the exact edit distance between the item and the best matching part of
+the document around it decides.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ RECALL = 0.99
 SHORTEST = 32
 SAMPLED = 7
 WALKS = 2
+ALIKE = 0.6
 ITEMS_AT_ONCE = 20_000
+PRESENT = (1 << 20) - 3
 
 
 def normal_form(text: bytes) -> bytes:
@@ -89,9 +92,12 @@ def agreement(items: list[bytes], steps: int, edits: float) -> float:
     return float(np.mean(same)) if same else 1.0
 
 
-def tables_for(agree: float, recall: float) -> int:
-    """Keys needed so that one of them agrees with the wanted chance."""
-    return min(64, max(2, math.ceil(math.log(1 - recall) / math.log(1 - min(0.999, agree**SAMPLED)))))
+def tables_for(agree: float, recall: float, starts: list[float]) -> int:
+    """Keys needed to find items with the wanted chance on average; ``starts`` are the words they are read from in a document."""
+    miss, tables = 1 - min(0.999, agree**SAMPLED), WALKS
+    while starts and np.mean([miss ** (tables * n) for n in starts]) > 1 - recall and tables < 64:
+        tables += WALKS
+    return tables
 
 
 def edits_within(item: bytes, text: bytes) -> tuple[int, int]:
@@ -137,19 +143,26 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: f
 def _block(docs: DataFrame, items: list[tuple], edits: float, recall: float) -> DataFrame:
     items = sorted(items, key=str)
     window = min(64, min((len(t) for _, t in items), default=SHORTEST) // 2)
-    walks = Walks(2 * window, tables_for(agreement([t for _, t in items], 2 * window, edits), recall))
+    read_from = [max(1.0, np.sum(word_starts(np.frombuffer(t, np.uint8)) + window <= len(t)) / 3) for _, t in items]
+    walks = Walks(2 * window, tables_for(agreement([t for _, t in items], 2 * window, edits), recall, read_from))
     index = [[] for _ in walks.samples for _ in walks.samples[0]]
+    read, places = [], 0
     for number, (_, text) in enumerate(items):
         data = np.frombuffer(text, np.uint8)
         starts = word_starts(data)
         starts = starts[starts + window <= len(text)]
         for table, keys in zip(index, walks.keys(data, starts)):
-            table.append(np.stack([keys, np.full(len(keys), number), starts], axis=1))
-    index = [t[np.argsort(t[:, 0], kind="stable")] for t in (np.concatenate(t) if t else np.zeros((0, 3), np.int64) for t in index)]
-    shared = docs.sparkSession.sparkContext.broadcast((items, walks, index))
+            table.append(np.stack([keys, np.full(len(keys), number), starts, np.arange(places, places + len(keys))], axis=1))
+        read.append(np.stack(list(walk(data, starts, walks.bits[0]))))
+        places += len(starts)
+    index = [t[np.argsort(t[:, 0], kind="stable")] for t in (np.concatenate(t) if t else np.zeros((0, 4), np.int64) for t in index)]
+    present = np.zeros((len(index), PRESENT), bool)
+    for row, table in zip(present, index):
+        row[table[:, 0] % PRESENT] = True
+    shared = docs.sparkSession.sparkContext.broadcast((items, walks, index, present, np.concatenate(read, axis=1) if read else None))
 
     def make(ids: pa.Array, texts: list[bytes]):
-        items, walks, index = shared.value
+        items, walks, index, present, read = shared.value
         ids, texts = ids.to_pylist(), [normal_form(t) for t in texts]
         out = {c: [] for c in ("doc_id", "item_id", "edits", "item_length")}
         for a, b in W.slices(texts):
@@ -159,14 +172,16 @@ def _block(docs: DataFrame, items: list[tuple], edits: float, recall: float) ->
             least = np.append(True, word[1:] <= word[:-1]) & np.append(word[:-1] <= word[1:], True) if len(word) else np.zeros(0, bool)
             starts = word_starts(data)[least]
             asked = set()
-            for table, keys in zip(index, walks.keys(data, starts) if len(items) else ()):
-                low = np.searchsorted(table[:, 0], keys)
-                for i in np.flatnonzero(table[:, 0][low.clip(max=len(table) - 1)] == keys).tolist():
-                    text = int(np.searchsorted(begins, starts[i], "right")) - 1
-                    at = low[i]
-                    while at < len(table) and table[at, 0] == keys[i]:
-                        asked.add((text, int(table[at, 1]), int(starts[i] - begins[text] - table[at, 2])))
-                        at += 1
+            for table, some, keys in zip(index, present, walks.keys(data, starts) if len(items) else ()):
+                maybe = np.flatnonzero(some[keys % PRESENT])
+                low, high = (np.searchsorted(table[:, 0], keys[maybe], side) for side in ("left", "right"))
+                times = high - low
+                at = np.repeat(starts[maybe], times)
+                row = table[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                near = sum(now == told[row[:, 3]] for now, told in zip(walk(data, at, walks.bits[0]), read)) >= ALIKE * len(read)
+                at, row = at[near], row[near]
+                text = np.searchsorted(begins, at, "right") - 1
+                asked.update(zip(text.tolist(), row[:, 1].tolist(), (at - begins[text] - row[:, 2]).tolist()))
             best: dict[tuple, int] = {}
             for text, number, start in sorted(asked):
                 item_id, item = items[number]

@@ -25,7 +25,8 @@ from fieldbook.llm.frames import map_texts, read, written
 
 LENGTH = 2048
 SHARE = 20_000
-HELD = 400_000
+HELD = 300_000
+_NARROW = bytes(range(0xE3))  # no character from U+3000 on is written with these bytes alone
 
 
 def _pattern() -> re.Pattern:
@@ -49,21 +50,24 @@ class Ids:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pattern, self.wide, self.known = _pattern(), re.compile("[^\x00-⿿]"), {}
+        self.pattern, self.known, self.older = _pattern(), {}, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> bytes:
-        if self.wide.search(text) or any(s in text for s in self.special):
+    def __call__(self, data: bytes) -> bytes:
+        text = data.decode("utf-8", "replace")
+        if data.translate(None, _NARROW) or any(s in text for s in self.special):
             return self.encode([text])[0]
         parts = self.pattern.findall(text)
         try:
             return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
             if len(self.known) > HELD:
-                self.known.clear()
-            new = list(set(parts).difference(self.known))
+                self.known, self.older = {}, self.known
+            missing = set(parts).difference(self.known)
+            self.known.update({p: self.older[p] for p in missing if p in self.older})
+            new = [p for p in missing if p not in self.known]
             self.known.update(zip(new, self.encode(new)))
             return b"".join(map(self.known.__getitem__, parts))
 
@@ -76,7 +80,7 @@ def token_pieces(docs: DataFrame, path: str, length: int = LENGTH) -> DataFrame:
         ids = _tokenizer(path)
         out = {c: [] for c in ("row", "doc_id", "piece", "start", "length", "ids_crc32")}
         for row, doc_id, text in zip(numbers.to_pylist(), doc_ids.to_pylist(), texts):
-            data = ids(text.decode("utf-8", "replace")) + bytes(4)
+            data = ids(text) + bytes(4)
             cuts = [0, *range(len(data) % size or size, len(data) + 1, size)]
             for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 for column, value in zip(out.values(), (row, doc_id, piece, a // 4, (b - a) // 4, zlib.crc32(data[a:b]))):

@@ -32,6 +32,7 @@ from fieldbook.llm.frames import id_and_text, long_lists, map_texts, read, recor
 
 PERCENT = 80
 SKETCH = 1 << 20
+BUCKETS = 1 << 20
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 1 << 20
 
@@ -206,16 +207,22 @@ def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> Dat
     near = written(near.join(blocks, group).select(*group, "set_key", "blocks", own.alias("own")), "members")
     dealt = (near.select(*group, "set_key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select(*group, "set_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    # Only texts whose id falls in a bucket with a wanted one are read again; the rest need no shuffle.
+    bucket = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(BUCKETS))
     wanted = signed.join(near.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
+    asked = np.zeros(BUCKETS, bool)
+    asked[wanted.select(bucket.alias("b")).distinct().toArrow()["b"].to_numpy()] = True  # BUCKETS rows at most
+    shared = docs.sparkSession.sparkContext.broadcast(asked)
 
-    def make(ids, texts):
-        sets = list(document_sets(texts))
+    def make(ids: pa.Array, texts: list[bytes]):
+        use = shared.value[ids.fill_null(0).to_numpy() % BUCKETS]
+        sets = list(document_sets([t for t, u in zip(texts, use) if u]))
         yield {"set_key": [set_key(s) for s in sets], "shingles": long_lists(sets)}
 
-    sets = map_texts(texts, make, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
+    sets = map_texts(docs, make, "set_key long, shingles array<long>")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("set_key")  # equal texts may have been read more than once
         keys = block["set_key"].to_numpy()
         root = linked_in_block([np.asarray(s, np.int64) for s in block["shingles"]], percent)
         apart = root != np.arange(len(root))
