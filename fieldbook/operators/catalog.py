@@ -225,14 +225,19 @@ def schema_changes(views: DataFrame) -> DataFrame:
 
 
 def submitted_files(responses: DataFrame) -> DataFrame:
-    """One row per workbook file attached to a form response, distinct."""
+    """One row per workbook file attached to a form response, distinct.
+
+    A file answer is a JSON list of objects; elements of other kinds, and text that is no whole list,
+    give nothing.
+    """
     answers = responses.select("response_id", "submitted_at", F.explode("responses").alias("_q", "_v"))
-    lists = answers.where(F.regexp_replace("_v", r"^\s+", "").startswith("["))
+    lists = answers.where(F.col("_v").rlike(r"(?s)^\s*\[.*\]\s*$"))
     elems = lists.select(
-        "response_id", "submitted_at", F.explode(F.from_json("_v", "array<string>")).alias("_e")
+        "response_id", "submitted_at", F.explode(F.try_variant_get(F.try_parse_json("_v"), "$", "array<variant>")).alias("_e")
     )
-    parsed = elems.where(F.regexp_replace("_e", r"^\s+", "").startswith("{")).select(
-        "response_id", "submitted_at", F.from_json("_e", "struct<id:string,filename:string>").alias("_f")
+    parsed = elems.where(F.schema_of_variant("_e").startswith("OBJECT")).select(
+        "response_id", "submitted_at",
+        F.struct(*(F.try_variant_get("_e", f"$.{c}", "string").alias(c) for c in ("id", "filename"))).alias("_f")
     )
     f = F.col("_f")
     return (

@@ -20,7 +20,7 @@ from fieldbook.functions.columns import (
     first_non_blank, is_blank, is_empty, is_true, not_true,
 )
 from fieldbook.operators.relational import (
-    apply_patch, fill_defaults, one_per_key, sized_broadcast, to_patch,
+    apply_patch, fill_defaults, one_per_key, to_patch,
 )
 from fieldbook.schemas import BUILT_COLUMNS, MASTER_COLUMNS, PUBLIC_COLUMNS
 
@@ -110,7 +110,7 @@ def dataset_inventory_entry(dataset_inventory: DataFrame, coordinators: DataFram
         ["inventoryid", "department_from_inventory"],
     )
     coord = primary_coordinators(coordinators)
-    return inv.join(sized_broadcast(coord, bound_by=coordinators), inv.department_from_inventory == coord._coord_department, "left").drop("_coord_department")
+    return inv.join(coord, inv.department_from_inventory == coord._coord_department, "left").drop("_coord_department")
 
 
 def primary_coordinators(coordinators: DataFrame) -> DataFrame:
@@ -158,8 +158,8 @@ def build_master_dictionary(
     owners = dataset_owners(asset_inventory)
     attached = dataset_attachment(dictionary_attachments)
     inventory = dataset_inventory_entry(dataset_inventory, dept_coordinators)
-    depts = sized_broadcast(department_transforms(department_lookup), bound_by=department_lookup)
-    globals_ = sized_broadcast(defined_globals(global_fields, global_field_defs), bound_by=global_fields)
+    depts = department_transforms(department_lookup)
+    globals_ = defined_globals(global_fields, global_field_defs)
 
     # Same key for all three dataset-level joins: one shuffle of the fields.
     rows = (

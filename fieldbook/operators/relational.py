@@ -22,25 +22,6 @@ from pyspark.sql import types as T
 
 from fieldbook.functions.columns import is_empty, is_white
 
-# Largest row count of a side that is broadcast on purpose.  Lookups larger
-# than this are joined by shuffle (or broadcast later by adaptive execution
-# from measured sizes).
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound_by: DataFrame | None = None) -> DataFrame:
-    """Broadcast hint on ``df`` only if it provably holds at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows of
-    ``bound_by`` (default ``df`` itself), so the check stays cheap for a large
-    table.  Pass the raw input of a reducing plan as ``bound_by``: a lookup
-    reduced to one row per key has no more rows than its input, and the
-    limited scan of a file stops early where the reduction would not.
-    """
-    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def one_per_key(dim: DataFrame, key: str, values: Sequence[str], as_key: str | None = None,
                 blank_values: bool = True) -> DataFrame:
     """Reduce a lookup to one row per non-blank key.

@@ -35,10 +35,18 @@ def publish_public_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return D.public_dictionary(Tables(spark, root).master_dictionary)
 
 
+def _stale(t: Tables) -> DataFrame:
+    """Master fields that the harvest lacks; an empty harvest proves nothing stale and is refused."""
+    from fieldbook.sinks.tables import EmptyResultError
+
+    if t.asset_fields.isEmpty():
+        raise EmptyResultError("refusing to purge against an empty harvest")
+    return D.stale_keys(t.master_dictionary, t.asset_fields)
+
+
 def purge_stale_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Master fields no longer harvested: the keys to delete everywhere."""
-    t = Tables(spark, root)
-    return D.stale_keys(t.master_dictionary, t.asset_fields).select("columnid", "datasetid", "field_name")
+    """Master fields no longer harvested: the keys to delete everywhere.  An empty harvest is refused."""
+    return _stale(Tables(spark, root)).select("columnid", "datasetid", "field_name")
 
 
 def purge_stale_fields_everywhere(spark: SparkSession, root: str, out_root: str,
@@ -47,12 +55,10 @@ def purge_stale_fields_everywhere(spark: SparkSession, root: str, out_root: str,
     profiles, given as name -> Parquet path); write the purged tables under ``out_root`` and return the
     per-target report (table, rows_to_delete, rows_deleted).  An empty harvest is refused.
     """
-    from fieldbook.sinks.tables import EmptyResultError, write_table
+    from fieldbook.sinks.tables import write_table
 
     t = Tables(spark, root)
-    if t.asset_fields.limit(1).count() == 0:
-        raise EmptyResultError("refusing to purge against an empty harvest")
-    keys = D.stale_keys(t.master_dictionary, t.asset_fields).select("columnid")
+    keys = _stale(t).select("columnid")
     targets = {"master_dictionary": t.master_dictionary, "public_dictionary": D.public_dictionary(t.master_dictionary)}
     for name, path in (other_targets or {}).items():
         targets[name] = spark.read.parquet(path)

@@ -9,35 +9,28 @@ given; a job that rewrites a table it reads writes to a new path instead.
 from __future__ import annotations
 
 import os
-import shutil
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.columns import ascii_only
-from fieldbook.session import is_local_path
 
 
 class EmptyResultError(RuntimeError):
     """Raised instead of replacing a table with nothing."""
 
 
-def _remove_own_output(path: str) -> None:
-    if is_local_path(path):
-        shutil.rmtree(path.replace("file:", ""), ignore_errors=True)
-
-
 def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "overwrite",
                 refuse_empty: bool = False, partition_by: list[str] | None = None, with_table: bool = False):
     """Write ``df`` as Parquet at ``path`` and return a receipt.
 
-    With ``refuse_empty`` an empty result is not left in place: the rows
-    this call just wrote (none) are removed again and the call fails, so the
-    caller keeps its previous table.  With ``with_table`` the written table is
+    With ``refuse_empty`` the call fails before it writes if there are no
+    rows, so the table at ``path`` stays as it was.  With ``with_table`` the written table is
     returned too, read back once, as ``(receipt, DataFrame)``.
     """
     spark = df.sparkSession
-    existed = is_local_path(path) and os.path.exists(path.replace("file:", ""))
+    if refuse_empty and df.isEmpty():
+        raise EmptyResultError(f"refusing to replace {name or path} with an empty result")
     obs = Observation(f"load-{name or os.path.basename(path.rstrip('/'))}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
@@ -45,10 +38,6 @@ def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     source_rows = int(obs.get["rows"])
-    if refuse_empty and source_rows == 0:
-        if not existed:
-            _remove_own_output(path)
-        raise EmptyResultError(f"refusing to replace {name or path} with an empty result")
     landed = spark.read.parquet(path)
     loaded_rows = landed.count()
     receipt = Row(table_name=name or path, path=path, source_rows=source_rows, loaded_rows=loaded_rows,

@@ -64,9 +64,8 @@ _FIELD_TYPES = [
 
 def current_fields(spark: SparkSession, state_dir: str) -> DataFrame:
     """The harvested fields as of the last committed batch."""
-    rows = state.latest_by_key(spark, f"{state_dir}/fields", "systemid")
-    if rows is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _FIELD_TYPES))
+    columns = ", ".join(f"{c} {t}" for c, t in [*_FIELD_TYPES, ("_marker", "boolean")])
+    rows = state.latest_by_key(spark, f"{state_dir}/fields", "systemid", spark.createDataFrame([], columns))
     return rows.where(~F.col("_marker")).select(*FIELD_COLUMNS)
 
 
