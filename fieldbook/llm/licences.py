@@ -55,8 +55,9 @@ def _template(number: int, licence: str, text: str) -> tuple[int, Column]:
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
     """``doc_id, licence, likeness, template, notice``: each licence that a text of ``docs(doc_id, text)`` grants.
 
-    For each row and licence this is the notice most like one of its templates (a licence and a text
-    each), if their word pairs have a Dice coefficient of ``likeness`` or more; of equal ones, the first
+    A notice grants the licence of the template (a licence and a text each) that it is most like, if
+    their word pairs have a Dice coefficient of ``likeness`` or more, so versions of one licence are told
+    apart.  For each row and licence the notice of the greatest likeness is returned; of equal ones, the first
     template and then any one notice, the same in every run.  ``notice`` is in normal form.  Null and blank
     texts grant nothing.  Repeated rows give repeated results; other columns are ignored.
     """
@@ -73,8 +74,10 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     fitting = F.filter(F.array(*(t for _, t in known)), lambda t: (t["n"] >= near * F.size("pairs")) & (near * t["n"] <= F.size("pairs")))
     alike = (possible.withColumn("t", F.explode(fitting))
              .withColumn("likeness", 2 * F.size(F.array_intersect("pairs", "t.pairs")) / (F.size("pairs") + F.col("t.n"))).where(F.col("likeness") >= likeness))
-    best = F.max_by(F.struct("likeness", "t.template", "notice"), F.struct("likeness", -F.col("t.template"), F.xxhash64("notice")))
-    return alike.groupBy("row", "doc_id", "t.licence").agg(best.alias("best")).select("doc_id", "licence", "best.*")
+    alike = alike.select("row", "doc_id", "notice", "likeness", "t.template", "t.licence")
+    nearest = alike.groupBy("row", "doc_id", "notice").agg(F.max_by(F.struct("likeness", "template", "licence"), F.struct("likeness", -F.col("template"))).alias("t"))
+    best = F.max_by(F.struct("t.likeness", "t.template", "notice"), F.struct("t.likeness", -F.col("t.template"), F.xxhash64("notice")))
+    return nearest.groupBy("row", "doc_id", "t.licence").agg(best.alias("best")).select("doc_id", "licence", "best.*")
 
 
 def scan_licences(spark, root: str) -> DataFrame:

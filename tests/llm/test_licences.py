@@ -15,11 +15,11 @@ def expected(text):
     found = {}
     text = text or ""
     for part in [*text.split("\n"), *re.split(r"\n[^\w\n]*\n[\W]*", text), text]:
-        for licence, template in TEMPLATES:
-            a, b = pairs(part), pairs(template)
-            dice = 2 * len(a & b) / (len(a) + len(b))
-            if dice >= 0.8:
-                found[licence] = max(found.get(licence, 0), round(dice, 9))
+        a = pairs(part)
+        dice, number = max((2 * len(a & (b := pairs(t))) / (len(a) + len(b)), -i) for i, (_, t) in enumerate(TEMPLATES))
+        if dice >= 0.8:
+            licence = TEMPLATES[-number][0]
+            found[licence] = max(found.get(licence, 0), round(dice, 9))
     return found
 
 
