@@ -38,6 +38,17 @@ def _pattern() -> re.Pattern:
     return re.compile(f"'(?:[stmd]|re|ve|ll)| ?{letter}+| ?{number}+| ?{rest}+|[{space}]+(?![^{space}])|[{space}]+")
 
 
+def _merger(tokenizer):
+    """The tokenizer's own vocabulary in a form that encodes single pre-tokens fast; ids stand in order of merging."""
+    from tiktoken import Encoding
+
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if all(c in byte for c in token)}
+    return Encoding("pretokens", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 class Ids:
     """Token ids of texts as bytes, four for each id; the ids of frequent pre-tokens are remembered.
 
@@ -50,6 +61,8 @@ class Ids:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Special tokens are in the vocabulary too, but no pre-token merges into one.
+        self.merge = _merger(self.tokenizer).encode_ordinary
         self.pattern, self.known, self.older = _pattern(), {}, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -68,7 +81,7 @@ class Ids:
             missing = set(parts).difference(self.known)
             self.known.update({p: self.older[p] for p in missing if p in self.older})
             new = [p for p in missing if p not in self.known]
-            self.known.update(zip(new, self.encode(new)))
+            self.known.update((p, np.array(self.merge(p), "<u4").tobytes()) for p in new)
             return b"".join(map(self.known.__getitem__, parts))
 
 
