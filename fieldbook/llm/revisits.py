@@ -39,8 +39,13 @@ def header_map(block: Column) -> Column:
     """Header fields by lower-case name; the values of a repeated field are joined by commas."""
     lines = F.filter(F.split(block, r"\r?\n"), lambda line: line.rlike(r"^[^\s:]+:"))
     fields = F.transform(lines, lambda line: F.struct(F.lower(F.substring_index(line, ":", 1)).alias("name"), F.trim(F.regexp_replace(line, r"^[^:]*:", "")).alias("value")))
-    names = F.array_distinct(F.transform(fields, lambda f: f["name"]))
-    return F.map_from_arrays(names, F.transform(names, lambda n: F.array_join(F.transform(F.filter(fields, lambda f: f["name"] == n), lambda f: f["value"]), ", ")))
+
+    def joined(f: Column) -> Column:
+        names = F.array_distinct(f["name"])
+        return F.map_from_arrays(names, F.transform(names, lambda n: F.array_join(F.filter(f, lambda x: x["name"] == n)["value"], ", ")))
+
+    # Within the function the fields are a value, parsed once, and not an expression that each name parses again.
+    return F.transform(F.array(fields), joined)[0]
 
 
 def latest_response(records: DataFrame) -> DataFrame:
@@ -72,9 +77,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     known = records.where("record_id is not null").select(
         F.col("record_id").cast("string").alias("record_id"), F.col("record_type").alias("kind"), "target_uri", "captured_at", "http_headers")
     known = known.dropDuplicates(["record_id"])
-    captures = known.select("record_id", canonical_url(F.col("target_uri")).alias("url"), F.unix_micros(F.col("captured_at").cast("timestamp")).alias("time"),
+    captures = known.where("target_uri is not null").select("record_id", canonical_url(F.col("target_uri")).alias("url"), F.unix_micros(F.col("captured_at").cast("timestamp")).alias("time"),
                             ((F.col("kind") == "response") & (status_code(F.col("http_headers")) == "200")).alias("full"), "kind").where("full or kind = 'revisit'")
-    found = latest_response(captures.where("url is not null and time is not null").drop("kind"))
+    found = latest_response(captures.where("time is not null").drop("kind"))
     stored = records.where("record_type = 'response'").select(
         F.col("record_id").cast("string").alias("response_id"), header_map(F.col("http_headers")).alias("old"), "payload").dropDuplicates(["response_id"])
     joined = (known.where("kind = 'revisit'").select("record_id", "target_uri", "captured_at", F.coalesce(header_map(F.col("http_headers")), F.create_map().cast("map<string,string>")).alias("new"))
