@@ -1,21 +1,16 @@
 """Find benchmark items in documents, also where a share of their characters was edited.
 
-Texts are compared in a normal form: A-Z as a-z, words apart by one space.  The CGK random walk reads a
-text from a starting point and, at each step, stays or moves on by a random bit that depends on the
-step and the character alone.  The characters read at equal steps agree for texts a few edits apart,
-so edit distance becomes Hamming distance, and samples of steps serve as hash keys.
-
-Documents are read from every word whose hash is the least of three neighbours, items from every word
-of theirs.  The number of keys follows from the wanted recall: items with as many random edits as
-are allowed show how often steps agree.  Where a key agrees and the Hamming distance of the whole walks
-is not that of unrelated texts, the exact edit distance between the item and the best matching part of
-the document around it decides.
+Texts are compared in a normal form: A-Z as a-z, words apart by one space.  An item with k edits allowed
+is cut into k + 1 pieces.  One edit changes one piece at most, so every part of a document that is near
+enough to the item holds a piece unchanged, and looking up the pieces at every place of every document misses none.
+
+One edit also changes five runs of five characters at most.  Places around which too few of the item's
+runs stand are left out, and for the others the exact edit distance between the item and the best matching
+part of the document decides.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,79 +20,92 @@ from fieldbook.llm import words as W
 from fieldbook.llm.frames import map_texts, read
 
 EDITS = 0.1
-RECALL = 0.99
 SHORTEST = 32
-SAMPLED = 7
-WALKS = 2
-ALIKE = 0.6
+RUN = 5
 ITEMS_AT_ONCE = 20_000
-PRESENT = (1 << 20) - 3
+READ_AT_ONCE = 1 << 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def normal_form(text: bytes) -> bytes:
     return b" ".join(text.lower().split())
 
 
-def walk(data: np.ndarray, starts: np.ndarray, bits: np.ndarray):
-    """The characters read at each step from every start; what lies beyond the data reads as 0."""
-    data = np.append(data, np.zeros(len(bits) + 1, np.uint8))
-    at = starts.astype(np.int32)
-    for step in bits:
-        read_now = data[at]
-        yield read_now
-        at = at + step[read_now]
-
-
-class Walks:
-    """Random walks over texts, and the steps that each key samples."""
-
-    def __init__(self, steps: int, tables: int, seed: int = 5):
-        rng = np.random.default_rng(seed)
-        self.bits = rng.integers(0, 2, (WALKS, steps, 256)).astype(np.int32)
-        self.samples = [[np.sort(rng.choice(steps, SAMPLED, replace=False)) for _ in range(-(-tables // WALKS))] for _ in range(WALKS)]
-
-    def keys(self, data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """One array of keys for each table: seven sampled characters side by side, exact."""
-        out = []
-        for bits, samples in zip(self.bits, self.samples):
-            keys = [np.zeros(len(starts), np.int64) for _ in samples]
-            at_step: dict[int, list[int]] = {}
-            for table, steps in enumerate(samples):
-                for step in steps.tolist():
-                    at_step.setdefault(step, []).append(table)
-            for step, now in enumerate(walk(data, starts, bits)):
-                for table in at_step.get(step, ()):
-                    keys[table] = (keys[table] << 8) | now
-            out += keys
-        return out
-
-
-def word_starts(data: np.ndarray) -> np.ndarray:
-    return np.flatnonzero((data != 32) & (data != 10) & np.append(True, (data[:-1] == 32) | (data[:-1] == 10)))
-
-
-def agreement(items: list[bytes], steps: int, edits: float) -> float:
-    """How often steps read the same after random edits of the allowed number; the mean over 20 walks of some items."""
-    rng = np.random.default_rng(1)
-    same = []
-    for text in items[:50]:
-        changed = bytearray(text)
-        for _ in range(int(edits * len(text))):
-            at, kind = rng.integers(len(changed)), rng.integers(3)
-            changed[at : at + (kind != 1)] = b"" if kind == 0 else bytes([rng.integers(97, 123)])
-        for _ in range(20):
-            bits = rng.integers(0, 2, (steps, 256)).astype(np.int32)
-            pair = [np.concatenate(list(walk(np.frombuffer(bytes(t), np.uint8), np.zeros(1, np.int64), bits))) for t in (text, changed)]
-            same.append(np.mean(pair[0] == pair[1]))
-    return float(np.mean(same)) if same else 1.0
-
-
-def tables_for(agree: float, recall: float, starts: list[float]) -> int:
-    """Keys needed to find items with the wanted chance on average; ``starts`` are the words they are read from in a document."""
-    miss, tables = 1 - min(0.999, agree**SAMPLED), WALKS
-    while starts and np.mean([miss ** (tables * n) for n in starts]) > 1 - recall and tables < 64:
-        tables += WALKS
-    return tables
+def codes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, the first one lowest; what lies beyond the data reads as 0."""
+    out = np.append(data, np.zeros(7, np.uint8)).astype(np.uint64)
+    for n in (1, 2, 4):
+        out = out[:-n] | out[n:] << np.uint64(8 * n)
+    return out
+
+
+def first_bytes(code: np.ndarray, width: int) -> np.ndarray:
+    return code & np.uint64((1 << 8 * width) - 1)
+
+
+class Marks:
+    """A set of numbers that may also hold others, but lacks none of its own."""
+
+    def __init__(self, numbers: np.ndarray):
+        bits = max(16, (8 * len(numbers)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.marked = np.zeros(1 << bits, bool)
+        self.marked[numbers * _ODD >> self.shift] = True
+
+    def holds(self, numbers: np.ndarray) -> np.ndarray:
+        return self.marked[numbers * _ODD >> self.shift]
+
+
+class Pieces:
+    """The pieces of all items by their length, up to eight bytes of each, and the runs of each item."""
+
+    def __init__(self, items: list[bytes], edits: float):
+        self.length = np.array([len(t) for t in items], np.int64)
+        self.slack = (edits * self.length).astype(np.int64)
+        self.salt = W.mix(np.arange(1, len(items) + 1, dtype=np.uint64))
+        runs, by_width = [np.zeros(0, np.uint64)], {}
+        for number, (text, slack) in enumerate(zip(items, self.slack.tolist())):
+            code = codes(np.frombuffer(text, np.uint8))
+            width, at = min(8, len(text) // (slack + 1)), np.arange(slack + 1) * len(text) // (slack + 1)
+            by_width.setdefault(width, []).append(np.stack([first_bytes(code[at], width), np.full(len(at), number, np.uint64), at.astype(np.uint64)]))
+            runs.append(first_bytes(code[: max(0, len(text) - RUN + 1)], RUN) ^ self.salt[number])
+        self.runs = Marks(np.concatenate(runs))
+        self.tables = []
+        for width, parts in by_width.items():
+            code, number, at = np.concatenate(parts, axis=1)
+            order = np.argsort(code, kind="stable")
+            self.tables.append((width, Marks(code), code[order], number[order].astype(np.int64), at[order].astype(np.int64)))
+
+    def near(self, data: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+        """Every part of the data that may hold an item: text, item, and where in the data the part begins and ends.
+
+        ``begins`` tells where each text begins, and where one more would.
+        """
+        code, found = codes(data), [np.zeros((3, 0), np.int64)]
+        for width, marks, known, numbers, offsets in self.tables:
+            here = first_bytes(code, width)
+            at = np.flatnonzero(marks.holds(here))
+            low, high = (np.searchsorted(known, here[at], side) for side in ("left", "right"))
+            times = high - low
+            row, at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum()), np.repeat(at, times)
+            found.append(np.stack([np.searchsorted(begins, at, "right") - 1, numbers[row], at - offsets[row]]))
+        found = np.concatenate(found, axis=1)
+        found = found[:, np.lexsort(found[::-1])]
+        text, number, start = found[:, np.any(np.diff(found, axis=1, prepend=-1 - found[:, :1]), axis=0)]
+        slack, length = self.slack[number], self.length[number]
+        begin, end = np.maximum(start - slack, begins[text]), np.minimum(start + length + slack, begins[text + 1] - 1)
+        wanted, run, keep = length - RUN + 1 - RUN * slack, first_bytes(code, RUN), np.zeros(len(text), bool)
+        for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(np.cumsum(end - begin) // READ_AT_ONCE)) + 1):
+            if len(part):
+                size = (end - begin)[part]
+                ends = np.cumsum(size)
+                place = np.arange(ends[-1]) + np.repeat(begin[part] - ends + size, size)
+                same = self.runs.holds(run[place] ^ np.repeat(self.salt[number[part]], size))
+                keep[part] = np.add.reduceat(same, ends - size, dtype=np.int64) >= wanted[part]
+        text, number, begin, end = (x[keep] for x in (text, number, begin, end))
+        # Parts that overlap are read as one.
+        new = np.append(True, (np.diff(text) != 0) | (np.diff(number) != 0) | (begin[1:] > end[:-1]))[: len(text)]
+        return [text[new], number[new], begin[new], end[np.append(new[1:], True)[: len(text)]]]
 
 
 def edits_within(item: bytes, text: bytes) -> tuple[int, int]:
@@ -121,77 +129,43 @@ def edits_within(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = RECALL) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
     """``doc_id, item_id, edits, item_length``: items of ``benchmark(item_id, text)`` found in ``docs(doc_id, text)``.
 
-    An item is found if some part of the document is at most ``edits`` times its length edits away.
-    Every returned pair is exact; pairs at the very limit are found with a chance of about ``recall``,
-    closer ones with more, verbatim ones if a starting word lies in them.  Items of under 32
-    characters in normal form, null texts among them, are left out.  Items are taken in blocks of
-    bounded number, each against all documents.  Repeated rows give repeated results; other columns
-    are ignored.
+    An item is found if some part of the document is at most ``edits`` (under 1) times its length edits away.
+    All such pairs are returned, each with its least number of edits.  Items of under 32
+    characters in normal form, null texts among them, are left out.  Items are taken in blocks of bounded number, each against all documents.  Repeated rows
+    give repeated results; other columns are ignored.
     """
     blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-        one = _block(docs, [(r[0], t) for r in part.distinct().collect() if len(t := normal_form((r[1] or "").encode())) >= SHORTEST], edits, recall)
+        one = _block(docs, [(r[0], t) for r in part.distinct().collect() if len(t := normal_form((r[1] or "").encode())) >= SHORTEST], edits)
         found = one if found is None else found.unionByName(one)
     return found
 
 
-def _block(docs: DataFrame, items: list[tuple], edits: float, recall: float) -> DataFrame:
+def _block(docs: DataFrame, items: list[tuple], edits: float) -> DataFrame:
     items = sorted(items, key=str)
-    window = min(64, min((len(t) for _, t in items), default=SHORTEST) // 2)
-    read_from = [max(1.0, np.sum(word_starts(np.frombuffer(t, np.uint8)) + window <= len(t)) / 3) for _, t in items]
-    walks = Walks(2 * window, tables_for(agreement([t for _, t in items], 2 * window, edits), recall, read_from))
-    index = [[] for _ in walks.samples for _ in walks.samples[0]]
-    read, places = [], 0
-    for number, (_, text) in enumerate(items):
-        data = np.frombuffer(text, np.uint8)
-        starts = word_starts(data)
-        starts = starts[starts + window <= len(text)]
-        for table, keys in zip(index, walks.keys(data, starts)):
-            table.append(np.stack([keys, np.full(len(keys), number), starts, np.arange(places, places + len(keys))], axis=1))
-        read.append(np.stack(list(walk(data, starts, walks.bits[0]))))
-        places += len(starts)
-    index = [t[np.argsort(t[:, 0], kind="stable")] for t in (np.concatenate(t) if t else np.zeros((0, 4), np.int64) for t in index)]
-    present = np.zeros((len(index), PRESENT), bool)
-    for row, table in zip(present, index):
-        row[table[:, 0] % PRESENT] = True
-    shared = docs.sparkSession.sparkContext.broadcast((items, walks, index, present, np.concatenate(read, axis=1) if read else None))
+    shared = docs.sparkSession.sparkContext.broadcast((items, Pieces([t for _, t in items], edits)))
 
     def make(ids: pa.Array, texts: list[bytes]):
-        items, walks, index, present, read = shared.value
+        items, pieces = shared.value
         ids, texts = ids.to_pylist(), [normal_form(t) for t in texts]
         out = {c: [] for c in ("doc_id", "item_id", "edits", "item_length")}
         for a, b in W.slices(texts):
-            data = np.frombuffer(b"\n".join(texts[a:b]), np.uint8)
             begins = np.cumsum([0] + [len(t) + 1 for t in texts[a:b]])
-            word, _ = W.hashed_words(texts[a:b])
-            least = np.append(True, word[1:] <= word[:-1]) & np.append(word[:-1] <= word[1:], True) if len(word) else np.zeros(0, bool)
-            starts = word_starts(data)[least]
-            asked = set()
-            for table, some, keys in zip(index, present, walks.keys(data, starts) if len(items) else ()):
-                maybe = np.flatnonzero(some[keys % PRESENT])
-                low, high = (np.searchsorted(table[:, 0], keys[maybe], side) for side in ("left", "right"))
-                times = high - low
-                at = np.repeat(starts[maybe], times)
-                row = table[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-                near = sum(now == told[row[:, 3]] for now, told in zip(walk(data, at, walks.bits[0]), read)) >= ALIKE * len(read)
-                at, row = at[near], row[near]
-                text = np.searchsorted(begins, at, "right") - 1
-                asked.update(zip(text.tolist(), row[:, 1].tolist(), (at - begins[text] - row[:, 2]).tolist()))
             best: dict[tuple, int] = {}
-            for text, number, start in sorted(asked):
-                item_id, item = items[number]
-                slack = int(edits * len(item))
-                if best.get((text, number)) == 0:
+            for text, number, begin, end in zip(*(x.tolist() for x in pieces.near(np.frombuffer(b"\n".join(texts[a:b]), np.uint8), begins))):
+                item, slack, known = items[number][1], int(pieces.slack[number]), best.get((text, number))
+                if known == 0:
                     continue
-                distance, _ = edits_within(item, texts[a + text][max(0, start - slack) : max(0, start + len(item) + slack)])
-                if distance <= slack:
-                    best[text, number] = min(distance, best.get((text, number), distance))
+                distance, _ = edits_within(item, texts[a + text][begin - begins[text] : end - begins[text]])
+                best[text, number] = distance if known is None else min(distance, known)
             for (text, number), distance in best.items():
+                if distance > pieces.slack[number]:
+                    continue
                 for column, value in zip(out.values(), (ids[a + text], items[number][0], distance, len(items[number][1]))):
                     column.append(value)
         yield out

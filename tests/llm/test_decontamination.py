@@ -2,7 +2,7 @@
 
 import random
 
-from fieldbook.llm.decontamination import edits_within, leaks
+from fieldbook.llm.decontamination import edits_within, leaks, normal_form
 
 
 def distance(a, b):
@@ -44,6 +44,23 @@ def test_finds_planted_items(spark, documents, small_batches):
     assert planted <= got and len(near & got) >= 0.95 * len(near) and got <= planted | near
 
 
+def test_finds_every_item_at_the_limit(spark, documents, small_batches):
+    rng = random.Random(11)
+    prose = lambda n: " ".join("".join(rng.choices("aeinorst", k=rng.randrange(2, 9))) for _ in range(n))
+    items = [(i, prose(rng.randrange(8, 60))) for i in range(60)]
+    texts = []
+    for i in range(240):  # invented prose; each text holds an item with as many edits as are allowed
+        chars = list(items[i % 60][1])
+        for at in rng.sample(range(len(chars)), len(chars) // 10):
+            chars[at] = rng.choice(["", "x", chars[at] + "z"])
+        texts.append(f"{prose(rng.randrange(40))} {''.join(chars)} {prose(rng.randrange(40))}")
+    small_batches(50)
+    got = {(r.doc_id, r.item_id): r.edits for r in leaks(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    least = {(i, k): edits_within(t.encode(), normal_form(text.encode()))[0] for i, text in enumerate(texts) for k, t in items}
+    assert got == {(i, k): n for (i, k), n in least.items() if n <= len(items[k][1]) // 10}
+    assert len(got) >= 230
+
+
 def test_no_rows(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     item = spark.createDataFrame([(1, "the quick brown fox jumps over the lazy dog again and again")], none.schema)
