@@ -11,6 +11,8 @@ part of the document decides.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,6 @@ from fieldbook.llm import words as W
 from fieldbook.llm.frames import map_texts, read
 
 EDITS = 0.1
-SHORTEST = 32
 RUN = 5
 ITEMS_AT_ONCE = 20_000
 READ_AT_ONCE = 1 << 20
@@ -129,19 +130,28 @@ def edits_within(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def as_words(item: bytes) -> re.Pattern:
+    """Finds the item where neither of its ends lies inside a word of a script that sets words apart."""
+    letter = rb"[0-9a-z]|[\xc3-\xdf][\x80-\xbf]"
+    before = rb"(?<![0-9a-z])(?<![\xc3-\xdf][\x80-\xbf])" if re.match(letter, item) else b""
+    after = rb"(?!" + letter + rb")" if re.search(rb"(?:" + letter + rb")\Z", item) else b""
+    return re.compile(before + re.escape(item) + after)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
     """``doc_id, item_id, edits, item_length``: items of ``benchmark(item_id, text)`` found in ``docs(doc_id, text)``.
 
     An item is found if some part of the document is at most ``edits`` (under 1) times its length edits away.
-    All such pairs are returned, each with its least number of edits.  Items of under 32
-    characters in normal form, null texts among them, are left out.  Items are taken in blocks of bounded number, each against all documents.  Repeated rows
+    All such pairs are returned, each with its least number of edits.  An item too short for a single edit is
+    found where it stands as words of its own, not inside longer ones.  Null and blank items are in no
+    document.  Items are taken in blocks of bounded number, each against all documents.  Repeated rows
     give repeated results; other columns are ignored.
     """
     blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-        one = _block(docs, [(r[0], t) for r in part.distinct().collect() if len(t := normal_form((r[1] or "").encode())) >= SHORTEST], edits)
+        one = _block(docs, [(r[0], t) for r in part.distinct().collect() if (t := normal_form((r[1] or "").encode()))], edits)
         found = one if found is None else found.unionByName(one)
     return found
 
@@ -159,9 +169,12 @@ def _block(docs: DataFrame, items: list[tuple], edits: float) -> DataFrame:
             best: dict[tuple, int] = {}
             for text, number, begin, end in zip(*(x.tolist() for x in pieces.near(np.frombuffer(b"\n".join(texts[a:b]), np.uint8), begins))):
                 item, slack, known = items[number][1], int(pieces.slack[number]), best.get((text, number))
-                if known == 0:
+                if known == 0 or known and not slack:
                     continue
-                distance, _ = edits_within(item, texts[a + text][begin - begins[text] : end - begins[text]])
+                if slack:
+                    distance, _ = edits_within(item, texts[a + text][begin - begins[text] : end - begins[text]])
+                else:
+                    distance = 0 if as_words(item).search(texts[a + text]) else 1
                 best[text, number] = distance if known is None else min(distance, known)
             for (text, number), distance in best.items():
                 if distance > pieces.slack[number]:

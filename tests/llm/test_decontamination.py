@@ -61,6 +61,13 @@ def test_finds_every_item_at_the_limit(spark, documents, small_batches):
     assert len(got) >= 230
 
 
+def test_finds_short_items(spark, documents):
+    items = ["What is pi?", "is it", "Who wrote Emma, and when was it?", "\u4f60\u597d", "\u00e9t\u00e9", "7", " "]
+    texts = ["now: what  is\nPI? tell", "This item", "Yes, is it.", "(who wrote emma, and when was it?)", "\u6211\u4f60\u597d\u5417", "r\u00e9p\u00e9t\u00e9", "un \u00e9t\u00e9!", "17 or 75", "7", "is itself, or is it"]
+    got = leaks(documents(texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 0), (2, 1), (3, 2), (4, 3), (6, 4), (8, 5), (9, 1)}
+
+
 def test_no_rows(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     item = spark.createDataFrame([(1, "the quick brown fox jumps over the lazy dog again and again")], none.schema)
