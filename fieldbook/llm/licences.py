@@ -16,6 +16,25 @@ from fieldbook.llm.frames import read
 
 LIKENESS = 0.8
 
+#: Licence, its name and version.
+_GNU = [
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+
+def _creative_commons(terms: str, version: str) -> list[tuple[str, str]]:
+    names = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+    title = "-".join(names[t] for t in terms.split("-"))
+    return [(f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}."),
+            (f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons {title} {version} {_CC_VERSIONS[version]} License.")]
+
+
 #: Licence, and a notice or text by which it is granted.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -23,16 +42,21 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the following acknowledgement:"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((licence, f"This work is licensed under the GNU {name} Public License, version {version}.") for licence, name, version in _GNU),
+    *((licence, f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for licence, name, version in _GNU for kind in ("program", "library")),
+    *((licence, f"This {kind} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public License version {version} as published by the Free Software Foundation.") for licence, name, version in _GNU for kind in ("program", "library")),
+    *(notice for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in _CC_VERSIONS for notice in _creative_commons(terms, version)),
 ]
 
 
@@ -49,7 +73,7 @@ def word_pairs(words: Column) -> Column:
 def _template(number: int, licence: str, text: str) -> tuple[int, Column]:
     words = re.sub(r"[\W_]+", " ", text.lower()).split()
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-    return len(pairs), F.struct(F.lit(number).alias("template"), F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("n"), F.array(*map(F.lit, pairs)).alias("pairs"))
+    return len(pairs), F.struct(F.lit(number).alias("template"), F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("n"), F.split(F.lit("\n".join(pairs)), "\n").alias("pairs"))
 
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
