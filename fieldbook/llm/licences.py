@@ -1,12 +1,16 @@
 """Find licence notices in texts by their likeness to templates, with DataFrame functions alone.
 
-Each line, each paragraph and each whole text is a candidate.  Its likeness to a template is the Dice
+Each line, sentence, paragraph and whole text is a candidate, and so is each run of words that is as long as
+a template and shares one of its telling pairs of words at the same place.  A candidate's likeness to a template is the Dice
 coefficient of their sets of word pairs.  Two sets can only be alike if their sizes are, so a
-candidate is compared with the templates of fitting size and most are compared with none.
+candidate is compared with the templates of fitting size and most are compared with none.  Nothing that is
+alike can lack all telling pairs of a template, so texts without a word of any are left out at once.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +20,9 @@ from fieldbook.llm.frames import read
 
 LIKENESS = 0.8
 
+#: Words that say little about whether a text speaks of a licence.
+COMMON = frozenset("a all an and any are as at be but by can for from if in is it its may not of on or other that the their this to under use used was which with without work you your".split())
+
 #: Licence, its name and version.
 _GNU = [
     ("GPL-2.0", "General", "2"),
@@ -70,18 +77,65 @@ def word_pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _words(text: str) -> list[str]:
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
+
+
+def _commonness(word: str) -> tuple[bool, int]:
+    return word in COMMON or word.isdigit(), -len(word)
+
+
+def telling_pairs(text: str, likeness: float = LIKENESS) -> dict[tuple[str, str], int]:
+    """The rarest word pairs of a template and their first places, so many that whatever is alike holds one of them."""
+    words = _words(text)
+    places: dict[tuple[str, str], int] = {}
+    for place, pair in enumerate(zip(words, words[1:])):
+        places.setdefault(pair, place)
+    enough = len(places) - math.ceil(len(places) * likeness / (2 - likeness) - 1e-9) + 1
+    rarest = sorted(places, key=lambda pair: (sum(_commonness(w)[0] for w in pair), -len("".join(pair)), pair))
+    return {pair: places[pair] for pair in rarest[:enough]}
+
+
+def _runs(words: Column, templates: list[tuple[str, str]], likeness: float) -> Column:
+    """The runs of words that are as long as a template and hold a telling pair where the template has it."""
+    told = sorted({(" ".join(pair), place, len(_words(text))) for _, text in templates for pair, place in telling_pairs(text, likeness).items()})
+    known = F.from_json(F.lit(json.dumps([{"pair": p, "place": at, "size": n} for p, at, n in told])), "array<struct<pair string, place int, size int>>")
+    after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    here = F.filter(F.transform(F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b)), lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))),
+                    lambda x: x["pair"].isin(sorted({p for p, _, _ in told})))
+
+    def run(start: Column, size: Column) -> Column:
+        return F.array_join(F.slice(words, F.greatest(start, F.lit(0)) + 1, size + F.least(start, F.lit(0))), " ")
+
+    return F.flatten(F.transform(here, lambda x: F.transform(F.filter(known, lambda k: k["pair"] == x["pair"]), lambda k: run(x["at"] - k["place"], k["size"]))))
+
+
 def _template(number: int, licence: str, text: str) -> tuple[int, Column]:
-    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    words = _words(text)
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
     return len(pairs), F.struct(F.lit(number).alias("template"), F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("n"), F.split(F.lit("\n".join(pairs)), "\n").alias("pairs"))
 
 
+def _apart(ranked: str, words: str) -> Column:
+    """Of notices, nearest first, those that stand somewhere in the text clear of all nearer ones."""
+    def spaced(text: Column) -> Column:  # neighbours share no space, so each can be cut out alone
+        return F.concat(F.lit(" "), F.replace(text, F.lit(" "), F.lit("  ")), F.lit(" "))
+
+    def take(so_far: Column, x: Column) -> Column:
+        notice = spaced(x["notice"])
+        clear = F.contains(so_far["rest"], notice)
+        return F.struct(F.replace(so_far["rest"], notice, F.lit("|")).alias("rest"), F.when(clear, F.concat(so_far["kept"], F.array(x))).otherwise(so_far["kept"]).alias("kept"))
+
+    start = F.struct(spaced(F.array_join(words, " ")).alias("rest"), F.slice(ranked, 1, 0).alias("kept"))
+    return F.transform(F.aggregate(F.col(ranked), start, take)["kept"], lambda x: F.struct(x["notice"].alias("notice"), x["t"].alias("t")))
+
+
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
     """``doc_id, licence, likeness, template, notice``: each licence that a text of ``docs(doc_id, text)`` grants.
 
     A notice grants the licence of the template (a licence and a text each) that it is most like, if
     their word pairs have a Dice coefficient of ``likeness`` or more, so versions of one licence are told
-    apart.  For each row and licence the notice of the greatest likeness is returned; of equal ones, the first
+    apart.  Of notices that overlap only the nearest counts.  For each row and licence the notice of the greatest likeness is returned; of equal ones, the first
     template and then any one notice, the same in every run.  ``notice`` is in normal form.  Null and blank
     texts grant nothing.  Repeated rows give repeated results; other columns are ignored.
     """
@@ -89,17 +143,22 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     near = likeness / (2 - likeness)
     bounds = [(n * near, n / near) for n, _ in known]
     blank = r"\s*\n\s*"
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text").cast("string")).alias("text"))
-    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n *\n[ \n]*"), F.array("text")))
-    notices = rows.select("row", "doc_id", F.explode(parts).alias("notice")).withColumn("notice", F.trim(F.regexp_replace("notice", blank, " ")))
+    telling = sorted({min(pair, key=_commonness) for _, text in templates for pair in telling_pairs(text, likeness)})
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("raw")).withColumn("text", normalised("raw"))
+    rows = rows.where(F.arrays_overlap(F.split(F.translate("text", "\n", " "), " "), F.split(F.lit(" ".join(telling)), " "))).withColumn("words", F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "))
+    sentences = F.transform(F.split("raw", r"[.!?:;]\s+"), normalised)
+    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n *\n[ \n]*"), F.array("text"), sentences, _runs(F.col("words"), templates, likeness)))
+    notices = rows.select("row", "doc_id", "words", F.explode(parts).alias("notice")).withColumn("notice", F.trim(F.regexp_replace("notice", blank, " ")))
     # A part of w words has w - 1 pairs at most, and repeats make them fewer: the lower bound holds for words already.
     spaces = F.length("notice") - F.length(F.replace("notice", F.lit(" "), F.lit("")))
     possible = notices.where(spaces >= min(low for low, _ in bounds)).withColumn("pairs", word_pairs(F.split("notice", " ")))
     fitting = F.filter(F.array(*(t for _, t in known)), lambda t: (t["n"] >= near * F.size("pairs")) & (near * t["n"] <= F.size("pairs")))
     alike = (possible.withColumn("t", F.explode(fitting))
              .withColumn("likeness", 2 * F.size(F.array_intersect("pairs", "t.pairs")) / (F.size("pairs") + F.col("t.n"))).where(F.col("likeness") >= likeness))
-    alike = alike.select("row", "doc_id", "notice", "likeness", "t.template", "t.licence")
-    nearest = alike.groupBy("row", "doc_id", "notice").agg(F.max_by(F.struct("likeness", "template", "licence"), F.struct("likeness", -F.col("template"))).alias("t"))
+    alike = alike.select("row", "doc_id", "words", "notice", "likeness", "t.template", "t.licence")
+    nearest = alike.groupBy("row", "doc_id", "notice").agg(F.max_by(F.struct("likeness", "template", "licence"), F.struct("likeness", -F.col("template"))).alias("t"), F.any_value("words").alias("words"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("t.likeness")).alias("unlike"), F.col("t.template").alias("template"), "notice", "t")))
+    nearest = nearest.groupBy("row", "doc_id").agg(ranked.alias("ranked"), F.any_value("words").alias("words")).select("row", "doc_id", F.inline(_apart("ranked", "words")))
     best = F.max_by(F.struct("t.likeness", "t.template", "notice"), F.struct("t.likeness", -F.col("t.template"), F.xxhash64("notice")))
     return nearest.groupBy("row", "doc_id", "t.licence").agg(best.alias("best")).select("doc_id", "licence", "best.*")
 

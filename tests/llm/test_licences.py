@@ -3,7 +3,7 @@
 import random
 import re
 
-from fieldbook.llm.licences import TEMPLATES, licence_notices
+from fieldbook.llm.licences import TEMPLATES, licence_notices, telling_pairs
 
 
 def pairs(text):
@@ -11,15 +11,38 @@ def pairs(text):
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
+PAIRS = [pairs(t) for _, t in TEMPLATES]
+TOLD = [(t, telling_pairs(t)) for _, t in TEMPLATES]
+
+
+def runs(text):
+    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    at = {}
+    for i, pair in enumerate(zip(words, words[1:])):
+        at.setdefault(pair, []).append(i)
+    for template, told in TOLD:
+        for pair, place in told.items():
+            for i in at.get(pair, ()):
+                yield " ".join(words[max(0, i - place) : i - place + len(re.sub(r"[\W_]+", " ", template).split())])
+
+
 def expected(text):
-    found = {}
     text = text or ""
-    for part in [*text.split("\n"), *re.split(r"\n[^\w\n]*\n[\W]*", text), text]:
+    alike = []
+    for part in {*text.split("\n"), *re.split(r"\n[^\w\n]*\n[\W]*", text), text, *re.split(r"[.!?:;]\s+", text), *runs(text)}:
         a = pairs(part)
-        dice, number = max((2 * len(a & (b := pairs(t))) / (len(a) + len(b)), -i) for i, (_, t) in enumerate(TEMPLATES))
+        dice, number = max((2 * len(a & b) / (len(a) + len(b)), -i) for i, b in enumerate(PAIRS))
         if dice >= 0.8:
-            licence = TEMPLATES[-number][0]
-            found[licence] = max(found.get(licence, 0), round(dice, 9))
+            alike.append((-dice, -number, re.sub(r"[\W_]+", " ", part.lower()).split()))
+    found, words = {}, re.sub(r"[\W_]+", " ", text.lower()).split()
+    for unlike, number, notice in sorted(alike, key=lambda x: (*x[:2], " ".join(x[2]))):
+        at = 0
+        while at + len(notice) <= len(words):
+            if words[at : at + len(notice)] == notice:
+                words[at : at + len(notice)] = [None]
+                licence = TEMPLATES[number][0]
+                found[licence] = max(found.get(licence, 0), round(-unlike, 9))
+            at += 1
     return found
 
 
@@ -65,3 +88,13 @@ def test_each_header_has_its_own_licence(documents):
     texts = [*HEADERS.values(), *(t for _, t in TEMPLATES)]
     got = {(r.doc_id, r.licence) for r in licence_notices(documents(texts)).collect()}
     assert got == set(enumerate([*HEADERS, *(licence for licence, _ in TEMPLATES)]))
+
+
+def test_notices_inside_longer_lines_and_wrapped_ones(documents):
+    texts = ["Copyright 2019 Example Inc. All rights reserved. Licensed under the MIT License.",
+             "home | about | this site is licensed under CC BY-SA 4.0 | contact us by mail or phone"]
+    for header in HEADERS.values():  # an invented file header that says more than the notice
+        words = f"Copyright 2019 Example Inc and others, see the list of authors {header} Send reports of errors to the list".split(" ")
+        texts.append("\n".join("# " + " ".join(words[i : i + 9]) for i in range(0, len(words), 9)))
+    got = {(r.doc_id, r.licence) for r in licence_notices(documents(texts)).collect()}
+    assert got == set(enumerate(["MIT", "CC-BY-SA-4.0", *HEADERS]))
