@@ -51,6 +51,13 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield first, len(texts)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of bytes; equal stretches have equal hashes wherever they stand."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * power_table(_INVERSE, len(data))[starts])
+
+
 def hashed_words(texts: list[bytes], lower: bool = True, endings: bool = False) -> tuple[np.ndarray, ...]:
     """The hash of every word in order, and where each text's words begin (one entry more than texts).
 
@@ -61,9 +68,7 @@ def hashed_words(texts: list[bytes], lower: bool = True, endings: bool = False)
     space = SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(_BASE, len(data)), out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * power_table(_INVERSE, len(data))[starts])
+    words = span_hashes(data, starts, ends)
     begins = np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
     if not endings:
         return words, begins
