@@ -25,7 +25,7 @@ from fieldbook.llm.words import mix, slices, span_hashes
 
 LEAST, BEST = 10, 2000
 GROUP = 1 << 20
-HELD_WORDS = 1 << 21
+HELD_WORDS = 1 << 19
 SLOTS = 1 << 14
 SALTS = 64
 BREAK, GAP = np.zeros(256, bool), np.zeros(256, bool)
@@ -83,7 +83,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 known[word][2] += count
             else:
                 known[word] = [languages[text[at]], letters(at), count]
-        if len(known) > HELD_WORDS // 8:
+        if len(known) > HELD_WORDS // 2:
             yield rows()
             known.clear()
     if known:
