@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.functions.columns import is_white, match_key
+from fieldbook.functions.columns import is_empty, is_white, match_key, not_true
 
 DO_NOT_PUBLISH = "Do Not Publish"
+AGENCY_PREFIX = "gis."
+AGENCY_DEPARTMENT = "Public Works"
 
 
 def crosswalk(field_list: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -92,3 +94,32 @@ def submission(xwalk: DataFrame, master: DataFrame) -> DataFrame:
         "columnid", F.col("list_definition").alias("field_definition"),
         F.lit("").alias("field_alias"), F.lit("").alias("field_type_flag"),
     )
+
+
+def tracked_layers(layers: DataFrame, prefix: str = AGENCY_PREFIX) -> DataFrame:
+    """``datasetid, _class``: which feature class is published as which dataset, each pair once."""
+    known = layers.where(~is_empty("dataset_id") & F.col("layer_name").isNotNull())
+    return known.select(F.col("dataset_id").alias("datasetid"), F.concat(F.lit(prefix), F.col("layer_name")).alias("_class")).distinct()
+
+
+def reconcile_field_list(field_list: DataFrame, layers: DataFrame, master: DataFrame, prefix: str = AGENCY_PREFIX,
+                         department: str = AGENCY_DEPARTMENT) -> DataFrame:
+    """Per dataset and field name, how often an agency lists the field for publication and how often it is published.
+
+    Names match lower-cased without outer white space.  Only datasets that a layer is published as count.
+    List entries are counted per class before they meet the layers, so a long list of one class stays short.
+    """
+    tracked = tracked_layers(layers, prefix)
+    listed = (
+        field_list.where((F.col("entry") == "field") & (F.col("destination_attribute") != DO_NOT_PUBLISH))
+        .groupBy(match_key("feature_class").alias("_class"), match_key("destination_attribute").alias("field_key"))
+        .agg(F.count(F.lit(1)).alias("listed_fields")).join(tracked, "_class")
+    )
+    published = (
+        master.where((F.col("department") == department) & not_true("privateordeleted"))
+        .groupBy("datasetid", match_key("field_name").alias("field_key")).agg(F.count(F.lit(1)).alias("published_fields"))
+        .join(tracked.select("datasetid").distinct(), "datasetid", "left_semi")
+    )
+    both = listed.drop("_class").unionByName(published, allowMissingColumns=True).where(~is_empty("field_key"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return both.groupBy("datasetid", "field_key").agg(total("listed_fields"), total("published_fields"))

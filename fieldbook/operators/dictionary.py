@@ -4,20 +4,18 @@ The build enriches every harvested field (one row per ``columnid``) with
 its dataset's owner, inventory entry, department, coordinator, attachment
 and global-field definition.  All dataset-level lookups are first reduced to
 one row per dataset id, so the large field table is shuffled once on
-``datasetid`` and every enrichment join reuses that partitioning; the four
-fixed-size lookups are broadcast behind a row-count bound.
+``datasetid`` and every enrichment join reuses that partitioning; how the small
+lookups are joined is left to the planner, which knows their sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook import status as S
 from fieldbook.functions.columns import (
-    first_non_blank, is_blank, is_empty, is_true, not_true,
+    first_non_blank, is_blank, is_empty, is_true, is_white, match_key, not_true,
 )
 from fieldbook.operators.relational import (
     apply_patch, fill_defaults, one_per_key, to_patch,
@@ -140,6 +138,39 @@ def defined_globals(global_fields: DataFrame, global_field_defs: DataFrame) -> D
     return one_per_key(g, "_global_string", ["_global_name", "_global_definition"])
 
 
+EXCLUSION_COLUMNS = {"departments": "department", "stewards": "data_steward"}
+
+
+def exclusion_entries(exclusion_lists: DataFrame) -> DataFrame:
+    """``list_name, entry``: the distinct entries of both do-not-process lists, without those that hold white space only.
+
+    The two lists stand side by side, so the cells of one row have nothing to do with each other.
+    """
+    cells = F.array(*(F.struct(F.lit(name).alias("list_name"), F.col(name).alias("entry")) for name in EXCLUSION_COLUMNS))
+    return exclusion_lists.select(F.inline(cells)).where(~is_white("entry")).distinct()
+
+
+def exclusion_effects(exclusion_lists: DataFrame, master: DataFrame) -> DataFrame:
+    """Per entry, the master fields it takes out, their datasets, and the fields it misses by case or outer spaces.
+
+    The master is first counted per department and per steward, so an entry that matches many fields
+    meets one row for each spelling.
+    """
+    values = F.array(*(F.struct(F.lit(name).alias("list_name"), F.col(c).alias("value")) for name, c in EXCLUSION_COLUMNS.items()))
+    counted = (
+        master.select("datasetid", F.inline(values)).where(F.col("value").isNotNull())
+        .groupBy("list_name", "value", "datasetid").agg(F.count(F.lit(1)).alias("fields"))
+        .groupBy("list_name", "value").agg(F.sum("fields").alias("fields"), F.count("datasetid").alias("datasets"))
+    )
+    entries = exclusion_entries(exclusion_lists).withColumn("_key", match_key("entry"))
+    both = entries.join(counted.withColumn("_key", match_key("value")), ["list_name", "_key"], "left")
+    exact = F.col("value") == F.col("entry")
+    total = lambda when, of: F.coalesce(F.sum(F.when(when, F.col(of))), F.lit(0))
+    return both.groupBy("list_name", "entry").agg(
+        total(exact, "fields").alias("field_count"), total(exact, "datasets").alias("dataset_count"),
+        total(~exact, "fields").alias("missed_count"))
+
+
 def build_master_dictionary(
     asset_fields: DataFrame,
     asset_inventory: DataFrame,
@@ -149,11 +180,14 @@ def build_master_dictionary(
     department_lookup: DataFrame,
     global_fields: DataFrame,
     global_field_defs: DataFrame,
+    exclusion_lists: DataFrame | None = None,
     base_url: str = DEFAULT_BASE_URL,
-    excluded_departments: Sequence[str] = (),
-    excluded_stewards: Sequence[str] = (),
 ) -> DataFrame:
-    """One master dictionary row per harvested tabular or geo field."""
+    """One master dictionary row per harvested tabular or geo field.
+
+    Fields whose steward or department is an entry of its exclusion list are not to be processed; an entry
+    counts as it is written.
+    """
     fields = harvested_fields(asset_fields)
     owners = dataset_owners(asset_inventory)
     attached = dataset_attachment(dictionary_attachments)
@@ -169,16 +203,16 @@ def build_master_dictionary(
         .join(depts, F.col("department_from_catalog") == F.col("_dept_string"), "left")
         .join(globals_, F.col("field_name") == F.col("_global_string"), "left")
     )
-    ex_depts = [d for d in excluded_departments if d not in (None, "")]
-    ex_stewards = [s for s in excluded_stewards if s not in (None, "")]
     is_global = F.col("_global_string").isNotNull()
     attached_flag = F.col("_attached").isNotNull()
     department = first_non_blank("department_from_inventory", "_dept_transform")
     excluded = attached_flag | is_global
-    if ex_depts:
-        excluded = excluded | department.isin(*ex_depts)
-    if ex_stewards:
-        excluded = excluded | F.col("data_steward").isin(*ex_stewards)
+    if exclusion_lists is not None:
+        entries = exclusion_entries(exclusion_lists)
+        for name, value in {"departments": department, "stewards": F.col("data_steward")}.items():
+            listed = entries.where(F.col("list_name") == name).select(F.col("entry").alias(f"_{name}"))
+            rows = rows.join(listed, value == F.col(f"_{name}"), "left")
+            excluded = excluded | F.col(f"_{name}").isNotNull()
     built = rows.select(
         "columnid", "datasetid", "dataset_name", "inventoryid", "field_name", "socrata_field_type", "field_type",
         "api_key", "data_steward", "data_steward_name", "department_from_inventory", "department_from_catalog",
@@ -249,10 +283,14 @@ def newly_documented(master: DataFrame) -> DataFrame:
     )
 
 
+def open_to_portal() -> Column:
+    """Whether a master row takes its definition from the portal."""
+    return (F.coalesce(F.col("datasetid"), F.lit("")) != "#N/A") & F.coalesce(F.col("status"), F.lit("")).isin(*S.PORTAL_MAY_CHANGE)
+
+
 def portal_definitions(master: DataFrame, asset_fields: DataFrame, as_of) -> DataFrame:
     """Patch copying portal descriptions into open rows, plus tombstones for stale rows."""
-    status = F.coalesce(F.col("status"), F.lit(""))
-    open_rows = master.where((F.coalesce(F.col("datasetid"), F.lit("")) != "#N/A") & status.isin(*S.PORTAL_MAY_CHANGE)).select("columnid")
+    open_rows = master.where(open_to_portal()).select("columnid")
     described = asset_fields.where(~is_blank("field_description")).select("columnid", "field_description")
     defs = open_rows.join(described, "columnid").select(
         "columnid",
@@ -273,21 +311,41 @@ def portal_definitions(master: DataFrame, asset_fields: DataFrame, as_of) -> Dat
     return defs.unionByName(dead)
 
 
-def backend_ids(master: DataFrame, asset_fields: DataFrame, migrations: DataFrame | None = None) -> DataFrame:
-    """Per master field, the id of the dataset's backing table: geo layer, else migration, else itself."""
+def with_backend_ids(rows: DataFrame, asset_fields: DataFrame, migrations: DataFrame | None = None) -> DataFrame:
+    """Add ``backend_id, backend_source`` to rows with a ``datasetid``: where the dataset's backing table lies.
+
+    It is the layer of a geo dataset (``layer``), else the table the dataset was moved to (``migration``), else
+    the dataset itself (``dataset``); of several, the greatest.  Both are null without a valid dataset id.
+    """
     layers = one_per_key(
         asset_fields.where(~is_empty("childview")).select(F.col("systemid").alias("datasetid"), F.col("childview").alias("_layer")),
-        "datasetid",
-        ["_layer"],
-    )
-    m = master.where(~is_empty("datasetid") & (F.col("datasetid") != "#N/A")).select("columnid", "datasetid")
-    m = m.join(layers, "datasetid", "left")
-    fallback = [F.col("_layer")]
+        "datasetid", ["_layer"])
+    rows = rows.join(layers, "datasetid", "left")
+    moved = F.lit(None).cast("string")
     if migrations is not None:
-        mig = one_per_key(migrations.select("datasetid", F.col("nbeId").alias("_migrated")).where(~is_empty("_migrated")), "datasetid", ["_migrated"])
-        m = m.join(mig, "datasetid", "left")
-        fallback.append(F.col("_migrated"))
-    return m.select("columnid", F.coalesce(*fallback, F.col("datasetid")).alias("nbeid"))
+        moves = migrations.where(~is_empty("nbe_id")).select(F.col("dataset_id").alias("datasetid"), F.col("nbe_id").alias("_moved"))
+        rows = rows.join(one_per_key(moves, "datasetid", ["_moved"]), "datasetid", "left")
+        moved = F.col("_moved")
+    valid = ~is_empty("datasetid") & (F.col("datasetid") != "#N/A")
+    source = F.when(F.col("_layer").isNotNull(), "layer").when(moved.isNotNull(), "migration").otherwise("dataset")
+    return rows.withColumns({
+        "backend_id": F.when(valid, F.coalesce("_layer", moved, "datasetid")), "backend_source": F.when(valid, source),
+    }).drop("_layer", "_moved")
+
+
+def backend_ids(master: DataFrame, asset_fields: DataFrame, migrations: DataFrame | None = None) -> DataFrame:
+    """Per master field, the id of the dataset's backing table; see :func:`with_backend_ids`."""
+    ids = with_backend_ids(master.select("columnid", "datasetid"), asset_fields, migrations)
+    return ids.where(F.col("backend_id").isNotNull()).select("columnid", F.col("backend_id").alias("nbeid"))
+
+
+def outdated_backend_ids(master: DataFrame, asset_fields: DataFrame, migrations: DataFrame) -> DataFrame:
+    """Per dataset with fields whose recorded backing table is wrong: the right one, and how many fields are wrong."""
+    ids = with_backend_ids(master.select("datasetid", F.coalesce("nbeid", F.lit("")).alias("recorded")), asset_fields, migrations)
+    per = ids.where(F.col("backend_id").isNotNull()).groupBy("datasetid").agg(
+        F.max("backend_id").alias("nbeid"), F.max("backend_source").alias("source"), F.count(F.lit(1)).alias("field_count"),
+        F.count_if(F.col("recorded") != F.col("backend_id")).alias("outdated_fields"))
+    return per.where(F.col("outdated_fields") > 0)
 
 
 def purge_report(keys: DataFrame, targets: dict[str, DataFrame], key: str = "columnid") -> tuple[dict[str, DataFrame], DataFrame]:

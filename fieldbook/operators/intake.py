@@ -222,14 +222,19 @@ def attachment_match_report(master: DataFrame, sheet_rows: DataFrame, global_fie
     )
 
 
-def attachment_definition_patch(master: DataFrame, sheet_rows: DataFrame, as_of) -> DataFrame:
-    """Patch giving matching, not yet complete master fields the attached dictionary's definition."""
+def with_attached_definition(master: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Master rows with ``_definition``, the one an attached dictionary gives them; null without one."""
     sheet = _keyed_sheet(sheet_rows).where(F.col("_key").isNotNull() & ~is_white("definition"))
     best = sheet.groupBy("datasetid", "_key").agg(
         F.max_by("definition", F.struct("path", "row_index")).alias("_definition")
     )
-    m = master.where(F.coalesce(F.col("status"), F.lit("")) != S.COMPLETE).withColumn("_key", match_key("field_name"))
-    return m.join(best, ["datasetid", "_key"]).select(
+    return master.withColumn("_key", match_key("field_name")).join(best, ["datasetid", "_key"], "left").drop("_key")
+
+
+def attachment_definition_patch(master: DataFrame, sheet_rows: DataFrame, as_of) -> DataFrame:
+    """Patch giving matching, not yet complete master fields the attached dictionary's definition."""
+    m = master.where(F.coalesce(F.col("status"), F.lit("")) != S.COMPLETE)
+    return with_attached_definition(m, sheet_rows).where(F.col("_definition").isNotNull()).select(
         "columnid",
         F.col("_definition").alias("field_definition"),
         F.lit(S.COMPLETE).alias("status"),
@@ -366,8 +371,9 @@ def accept_submissions(matched: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def merge_submissions(master: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Apply accepted rows to the master: per column, the last populated value wins.
+    """The master, all its columns, with accepted rows applied: per column, the last populated value wins.
 
+    A field's change time becomes that of its last row, also where that row has none.
     Rows of a field are ordered by time (nulls first), path and row index.
     ``max_by`` with a null ordering for blank cells picks, per column, the
     last row that has a value, as a partial aggregate.
@@ -381,15 +387,14 @@ def merge_submissions(master: DataFrame, accepted: DataFrame) -> DataFrame:
     j = master.join(per, "columnid", "left")
     merged = F.col("_merged").isNotNull()
     definition = F.coalesce(F.col("_new_field_definition"), F.col("field_definition"))
-    return j.select(
-        "columnid",
-        definition.alias("field_definition"),
-        F.coalesce(F.col("_new_field_alias"), F.col("field_alias")).alias("field_alias"),
-        F.coalesce(F.col("_new_field_type_flag"), F.col("field_type_flag")).alias("field_type_flag"),
-        F.when(merged, F.lit(S.SUBMITTED_BY_STEWARD)).otherwise(F.col("status")).alias("status"),
-        F.when(merged, F.col("_new_changed")).otherwise(F.col("date_last_changed")).alias("date_last_changed"),
-        F.when(merged & ~is_white(definition), F.lit(True)).otherwise(F.col("field_documented")).alias("field_documented"),
-    )
+    return j.withColumns({
+        "field_definition": definition,
+        "field_alias": F.coalesce(F.col("_new_field_alias"), F.col("field_alias")),
+        "field_type_flag": F.coalesce(F.col("_new_field_type_flag"), F.col("field_type_flag")),
+        "status": F.when(merged, F.lit(S.SUBMITTED_BY_STEWARD)).otherwise(F.col("status")),
+        "date_last_changed": F.when(merged, F.col("_new_changed")).otherwise(F.col("date_last_changed")),
+        "field_documented": F.when(merged & ~is_white(definition), F.lit(True)).otherwise(F.col("field_documented")),
+    }).select(master.columns)
 
 
 def repeated_field_submissions(matched: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.columns import is_white
 from fieldbook.operators import catalog as C
-from fieldbook.schemas import TABLES
 from fieldbook.sources.tables import Tables
 
 
@@ -59,11 +58,17 @@ def orphan_inventory_entries(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("inventory_id", "dataset_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+COUNTED_TABLES = (
+    "catalog_views", "asset_fields", "asset_inventory", "dataset_inventory", "dictionary_attachments", "dept_coordinators",
+    "department_lookup", "global_fields", "global_field_defs", "master_dictionary", "form_responses", "sheet_rows",
+)
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every input table."""
     t = Tables(spark, root)
     out = None
-    for name in TABLES:
+    for name in COUNTED_TABLES:
         part = t[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
@@ -197,7 +202,7 @@ WHERE regexp_matches(coalesce(dataset_id, ''), '^\\s*$') OR dataset_id = '#N/A'
 """
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLES
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in COUNTED_TABLES
 )
 
 SUBMITTED_FILES_SQL = """

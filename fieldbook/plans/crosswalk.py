@@ -51,6 +51,12 @@ def crosswalk_submission(spark: SparkSession, root: str, agency: str = DEFAULT_A
     return X.submission(crosswalk_definitions(spark, root, agency), Tables(spark, root).master_dictionary)
 
 
+def reconcile_field_list(spark: SparkSession, root: str) -> DataFrame:
+    """An agency's field list against the published fields of the datasets its layers became, in both directions."""
+    t = Tables(spark, root)
+    return X.reconcile_field_list(t.agency_field_list, t.agency_layers, t.master_dictionary)
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _XWALK_SQL = """
@@ -103,3 +109,17 @@ CROSSWALK_SUBMISSION_SQL = f"""WITH {_XWALK_SQL}
 SELECT mk.columnid, xd.list_definition AS field_definition, '' AS field_alias, '' AS field_type_flag
 FROM xd JOIN mk ON mk.datasetid = xd.class AND mk.fk = xd.fk WHERE xd.is_defined
 """
+
+RECONCILE_FIELD_LIST_SQL = """
+WITH layers AS (SELECT DISTINCT dataset_id, 'gis.' || layer_name AS class FROM agency_layers WHERE coalesce(dataset_id, '') <> ''),
+sides AS (
+  SELECT dataset_id AS datasetid, destination_attribute AS name, 1 AS listed, 0 AS published FROM agency_field_list f
+  JOIN layers l ON l.class = lower(regexp_replace(f.feature_class, '^\\s+|\\s+$', '', 'g'))
+  WHERE entry = 'field' AND destination_attribute <> 'Do Not Publish'
+  UNION ALL
+  SELECT datasetid, field_name, 0, 1 FROM master_dictionary
+  WHERE department = 'Public Works' AND privateordeleted IS NOT TRUE AND datasetid IN (SELECT dataset_id FROM layers)
+), keyed AS (SELECT *, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS field_key FROM sides)
+SELECT datasetid, field_key, CAST(sum(listed) AS BIGINT) AS listed_fields, CAST(sum(published) AS BIGINT) AS published_fields
+FROM keyed WHERE coalesce(field_key, '') <> '' GROUP BY ALL
+"""

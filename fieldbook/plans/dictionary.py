@@ -7,20 +7,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.operators import dictionary as D
+from fieldbook.operators import suggestions as G
 from fieldbook.sources.tables import Tables
 
 # Run time used when a job is not given one; fixed so that repeated runs agree.  Pass the real run time.
 DEFAULT_AS_OF = datetime(2027, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
-def build_master_dictionary(spark: SparkSession, root: str, base_url: str = D.DEFAULT_BASE_URL,
-                            excluded_departments=(), excluded_stewards=()) -> DataFrame:
+def build_master_dictionary(spark: SparkSession, root: str, base_url: str = D.DEFAULT_BASE_URL) -> DataFrame:
     """One enriched master dictionary row per harvested tabular or geo field."""
     t = Tables(spark, root)
     return D.build_master_dictionary(
         t.asset_fields, t.asset_inventory, t.dataset_inventory, t.dictionary_attachments,
-        t.dept_coordinators, t.department_lookup, t.global_fields, t.global_field_defs,
-        base_url=base_url, excluded_departments=excluded_departments, excluded_stewards=excluded_stewards,
+        t.dept_coordinators, t.department_lookup, t.global_fields, t.global_field_defs, t.exclusion_lists, base_url=base_url,
     )
 
 
@@ -91,6 +90,23 @@ def resolve_backend_ids(spark: SparkSession, root: str, migrations: DataFrame |
     return D.backend_ids(t.master_dictionary, t.asset_fields, migrations)
 
 
+def outdated_backend_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets whose recorded backing table is out of date, with the right id and where it comes from."""
+    t = Tables(spark, root)
+    return D.outdated_backend_ids(t.master_dictionary, t.asset_fields, t.migrations)
+
+
+def exclusion_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each do-not-process entry takes out of the master, and what it misses by case or spaces."""
+    t = Tables(spark, root)
+    return D.exclusion_effects(t.exclusion_lists, t.master_dictionary)
+
+
+def suggest_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """A definition for every open field without one, taken from equally named and typed fields."""
+    return G.suggest_definitions(Tables(spark, root).master_dictionary)
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _BUILT_SQL_BODY = """
@@ -126,6 +142,10 @@ WITH f AS (
          max(struct_pack(n := coalesce(gf.field_name, ''), d := coalesce(gd.global_field_definition, ''))) AS b
   FROM global_fields gf JOIN global_field_defs gd ON gf.field_name = gd.global_field_name
   WHERE coalesce(gf.global_string, '') <> '' GROUP BY 1
+), no_departments AS (
+  SELECT departments AS entry FROM exclusion_lists WHERE NOT regexp_matches(coalesce(departments, ''), '^\\s*$')
+), no_stewards AS (
+  SELECT stewards AS entry FROM exclusion_lists WHERE NOT regexp_matches(coalesce(stewards, ''), '^\\s*$')
 ), j AS (
   SELECT f.*, own.b.s AS data_steward, own.b.n AS data_steward_name,
          att.attachment_url, att.datasetid IS NOT NULL AS attached,
@@ -156,7 +176,8 @@ SELECT columnid, coalesce(datasetid, '') AS datasetid, coalesce(dataset_name, ''
        is_global AS global_field, coalesce(gname, '') AS field_alias,
        coalesce(gdef, '') AS global_field_definition,
        is_global OR coalesce(field_definition, '') <> '' AS field_documented,
-       attached OR is_global AS do_not_process,
+       attached OR is_global OR coalesce(data_steward, '') IN (SELECT entry FROM no_stewards)
+         OR coalesce(nullif(department_from_inventory, ''), nullif(transform, ''), '') IN (SELECT entry FROM no_departments) AS do_not_process,
        last_updt_dt_data, created_date
 FROM j
 """
@@ -276,3 +297,55 @@ SELECT m.columnid, coalesce(l.layer, m.datasetid) AS nbeid
 FROM master_dictionary m LEFT JOIN layer l ON l.systemid = m.datasetid
 WHERE coalesce(m.datasetid, '') NOT IN ('', '#N/A')
 """
+
+_BACKEND_SQL = """
+layer AS (SELECT systemid, max(childview) AS layer FROM asset_fields WHERE coalesce(childview, '') <> '' GROUP BY 1),
+moved AS (SELECT dataset_id, max(nbe_id) AS moved FROM migrations WHERE coalesce(nbe_id, '') <> '' GROUP BY 1),
+backend AS (
+  SELECT m.columnid, m.datasetid, coalesce(m.nbeid, '') AS recorded, coalesce(layer, moved, datasetid) AS nbeid,
+    CASE WHEN layer IS NOT NULL THEN 'layer' WHEN moved IS NOT NULL THEN 'migration' ELSE 'dataset' END AS source
+  FROM master_dictionary m LEFT JOIN layer ON layer.systemid = m.datasetid LEFT JOIN moved ON moved.dataset_id = m.datasetid
+  WHERE coalesce(m.datasetid, '') NOT IN ('', '#N/A')
+)"""
+
+OUTDATED_BACKEND_IDS_SQL = f"""
+WITH {_BACKEND_SQL}
+SELECT datasetid, max(nbeid) AS nbeid, max(source) AS source, count(*) AS field_count,
+  count(*) FILTER (WHERE recorded <> nbeid) AS outdated_fields
+FROM backend GROUP BY 1 HAVING count(*) FILTER (WHERE recorded <> nbeid) > 0
+"""
+
+EXCLUSION_EFFECTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT 'departments' AS list_name, departments AS entry FROM exclusion_lists
+  UNION SELECT 'stewards', stewards FROM exclusion_lists
+), v AS (
+  SELECT 'departments' AS list_name, department AS value, datasetid FROM master_dictionary
+  UNION ALL SELECT 'stewards', data_steward, datasetid FROM master_dictionary
+)
+SELECT e.list_name, e.entry, count(*) FILTER (WHERE value = entry) AS field_count,
+  count(DISTINCT datasetid) FILTER (WHERE value = entry) AS dataset_count, count(*) FILTER (WHERE value <> entry) AS missed_count
+FROM e LEFT JOIN v ON v.list_name = e.list_name
+  AND lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(entry, '^\\s+|\\s+$', '', 'g'))
+WHERE NOT regexp_matches(coalesce(entry, ''), '^\\s*$') GROUP BY ALL
+"""
+
+SUGGEST_DEFINITIONS_SQL = """
+WITH m AS (
+  SELECT *, lower(regexp_replace(coalesce(field_name, ''), '^\\s+|\\s+$', '', 'g')) AS k,
+    regexp_replace(coalesce(field_definition, ''), '^\\s+|\\s+$', '', 'g') AS d FROM master_dictionary
+), open AS (
+  SELECT * FROM m
+  WHERE coalesce(datasetid, '') <> '#N/A' AND do_not_process IS NOT TRUE AND global_field IS NOT TRUE AND privateordeleted IS NOT TRUE
+    AND regexp_full_match(coalesce(status, ''), '\\s*|For Review by Steward') AND d = '' AND k <> ''
+), votes AS (
+  SELECT k, field_type, d, count(DISTINCT datasetid) AS n, max(date_last_changed) AS t FROM m
+  WHERE NOT regexp_matches(coalesce(datasetid, ''), '^\\s*$') AND datasetid <> '#N/A' AND privateordeleted IS NOT TRUE AND d <> '' AND k <> ''
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, count(*) OVER w AS definitions, row_number() OVER (w ORDER BY n DESC, t DESC NULLS LAST, d DESC) AS place
+  FROM votes WINDOW w AS (PARTITION BY k, field_type)
+)
+SELECT o.columnid, r.d AS suggestion, r.n AS dataset_count, r.definitions - 1 AS other_definitions
+FROM open o JOIN ranked r ON r.k = o.k AND r.field_type IS NOT DISTINCT FROM o.field_type AND r.place = 1
+"""

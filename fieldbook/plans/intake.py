@@ -82,7 +82,8 @@ def accept_steward_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_steward_submissions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return I.merge_submissions(t.master_dictionary, accept_steward_submissions(spark, root))
+    merged = I.merge_submissions(t.master_dictionary, accept_steward_submissions(spark, root))
+    return merged.select("columnid", "field_definition", "field_alias", "field_type_flag", "status", "date_last_changed", "field_documented")
 
 
 def repeated_field_submissions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,92 +1,119 @@
-"""The full refresh: harvest, backfill, rebuild, backend ids, stale fields, the three definition sources, publish.
+"""The whole refresh, from freshly landed view documents to the final master and the public dictionary.
 
-Each stage that rewrites the master writes a new version into the run's
-folder and the next stage reads that version back, so no stage overwrites a
-table it reads and a lost executor recomputes from the last written version
-rather than from the start of the run.  Every write leaves a receipt; the
-job returns the receipts with the audit of each load.
+Every stage reads what the stages before it left, so a new field or a newly attached dictionary counts in the
+same run.  All tables are written to a folder of the run; only when the last one is complete do they take the
+place of the published ones.  A stage that fails therefore leaves the published tables as they were.
+
+The stages that follow the rebuild change a row by its own columns and a few lookups.  They are applied in
+their order as column expressions over one pass, not each as a new version of the master.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from fieldbook import status as S
+from fieldbook.functions.columns import is_blank
 from fieldbook.operators import audit as A
 from fieldbook.operators import catalog as C
 from fieldbook.operators import dictionary as D
 from fieldbook.operators import intake as I
-from fieldbook.operators.relational import apply_patch
-from fieldbook.plans.dictionary import DEFAULT_AS_OF
-from fieldbook.schemas import MASTER_COLUMNS
+from fieldbook.plans.catalog import BACKFILL_MISSING_FIELDS_SQL, HARVEST_ATTACHMENTS_SQL, HARVEST_CATALOG_FIELDS_SQL
+from fieldbook.plans.dictionary import (
+    _BACKEND_SQL, DEFAULT_AS_OF, IMPORT_PORTAL_DEFINITIONS_SQL, NEWLY_DOCUMENTED_FIELDS_SQL, REFRESH_MASTER_DICTIONARY_SQL,
+)
+from fieldbook.plans.intake import ATTACHMENT_DEFINITION_PATCH_SQL, MERGE_STEWARD_SUBMISSIONS_SQL
+from fieldbook.schemas import ASSET_FIELDS, MASTER_COLUMNS
 from fieldbook.session import scratch_path
-from fieldbook.sinks.tables import receipts_frame, write_table
+from fieldbook.sinks.tables import put_in_place, receipts_frame, write_table
 from fieldbook.sources.tables import Tables
 
 STALE_MODES = ("purge", "tombstone")
 
 
 class RefreshRun:
-    """Writes each stage's table into ``out_root`` and reads it back for the next stage."""
+    """The tables of one run: written as the stages end, published together."""
 
     def __init__(self, spark: SparkSession, out_root: str):
-        self.spark, self.out_root, self.receipts, self.version = spark, out_root.rstrip("/"), [], 0
+        self.spark, self.out_root, self.receipts = spark, out_root.rstrip("/"), []
+        self.folder = f"{self.out_root}/run-{uuid.uuid4().hex[:12]}"
 
     def write(self, name: str, df: DataFrame, refuse_empty: bool = False) -> DataFrame:
-        path = f"{self.out_root}/{name}.parquet"
-        receipt, landed = write_table(df, path, name=name, refuse_empty=refuse_empty, with_table=True)
+        receipt, landed = write_table(df, f"{self.folder}/{name}.parquet", name=name, refuse_empty=refuse_empty, with_table=True)
+        if receipt.source_rows != receipt.loaded_rows:
+            raise RuntimeError(f"{name}: {receipt.loaded_rows} of {receipt.source_rows} rows arrived")
         self.receipts.append(receipt)
         return landed
 
-    def master(self, df: DataFrame, stage: str) -> DataFrame:
-        self.version += 1
-        return self.write(f"master_{self.version:02d}_{stage}", df.select(*MASTER_COLUMNS))
+    def publish(self, *names: str) -> None:
+        """Put finished tables in the place of the published ones."""
+        for i, receipt in enumerate(self.receipts):
+            if receipt.table_name in names:
+                path = f"{self.out_root}/{receipt.table_name}.parquet"
+                put_in_place(self.spark, receipt.path, path)
+                self.receipts[i] = Row(**{**receipt.asDict(), "path": path})
 
 
-def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF, stale: str = "purge",
-            base_url: str = D.DEFAULT_BASE_URL) -> DataFrame:
-    """Run every stage over the tables under ``root``; return receipts with their audit."""
+def settled(master: DataFrame, fields: DataFrame, migrations: DataFrame, sheet_rows: DataFrame, as_of, stale: str = "purge") -> DataFrame:
+    """A rebuilt master after the stages that look at one row at a time, in this order.
+
+    Backing tables are resolved; fields no longer harvested are deleted (or, by ``tombstone``, marked unless
+    their text is protected); documented fields are marked; then portal descriptions and after them the
+    definitions of attached dictionaries come in.
+    """
     if stale not in STALE_MODES:
         raise ValueError(f"stale must be one of {STALE_MODES}")
-    t = Tables(spark, root)
-    run = RefreshRun(spark, out_root)
+    harvested = fields.select("columnid", F.col("field_description").alias("_description"), F.lit(True).alias("_harvested"))
+    rows = master.join(harvested, "columnid", "inner" if stale == "purge" else "left")
+    rows = D.with_backend_ids(rows, fields, migrations).withColumn("nbeid", F.coalesce("backend_id", "nbeid"))
+    status, run_time = F.coalesce(F.col("status"), F.lit("")), F.lit(as_of).cast("timestamp")
+    dead = F.col("_harvested").isNull() & (F.coalesce(F.col("datasetid"), F.lit("")) != "#N/A") & ~status.isin(*S.TOMBSTONE_PROTECTED)
+    rows = rows.withColumns({
+        "privateordeleted": F.when(dead, True).otherwise(F.col("privateordeleted")),
+        "field_documented": F.when(D.final_documented(), True).otherwise(F.col("field_documented")),
+    })
+
+    def defined(rows: DataFrame, when, definition: str, status: str, **more) -> DataFrame:
+        values = {"field_definition": F.col(definition), "status": F.lit(status), "date_last_changed": run_time, **more}
+        return rows.withColumns({c: F.when(when, v).otherwise(F.col(c)) for c, v in values.items()})
 
-    # Harvest, refusing an empty harvest, then backfill missed public datasets.
-    harvested = run.write("asset_fields_harvest", C.harvest_fields(t.catalog_views), refuse_empty=True)
+    rows = defined(rows, D.open_to_portal() & ~is_blank("_description"), "_description", S.ENTERED_ON_PORTAL, field_documented=F.lit(True))
+    rows = I.with_attached_definition(rows, sheet_rows)
+    return defined(rows, (status != S.COMPLETE) & F.col("_definition").isNotNull(), "_definition", S.COMPLETE).select(*MASTER_COLUMNS)
+
+
+def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF, stale: str = "purge",
+            base_url: str = D.DEFAULT_BASE_URL) -> DataFrame:
+    """Refresh from the tables under ``root`` and publish the results under ``out_root``, which may be the same folder.
+
+    Published are ``asset_fields``, ``dictionary_attachments``, ``master_dictionary`` and ``public_dictionary``.
+    An empty harvest is refused.  Returns one receipt per written table with the audit of its load.
+    """
+    t, run = Tables(spark, root), RefreshRun(spark, out_root)
+    harvested = run.write("harvested_fields", C.harvest_fields(t.catalog_views), refuse_empty=True)
+    attachments = run.write("dictionary_attachments", C.attachments(t.catalog_views))
     missing = C.backfill_fields(t.asset_inventory, harvested, t.catalog_views)
-    fields = run.write("asset_fields", apply_patch(harvested, missing.dropDuplicates(["columnid"]), "columnid"),
-                       refuse_empty=True)
+    # A dataset that is registered twice gives its columns once.
+    missing = missing.groupBy("columnid").agg(F.max(F.struct(*ASSET_FIELDS.names)).alias("row")).select("row.*")
+    fields = run.write("asset_fields", harvested.unionByName(missing))
 
-    # Rebuild and upsert into the prior master without touching curated text.
     built = D.build_master_dictionary(
-        fields, t.asset_inventory, t.dataset_inventory, t.dictionary_attachments, t.dept_coordinators,
-        t.department_lookup, t.global_fields, t.global_field_defs, base_url=base_url,
+        fields, t.asset_inventory, t.dataset_inventory, attachments, t.dept_coordinators,
+        t.department_lookup, t.global_fields, t.global_field_defs, t.exclusion_lists, base_url=base_url,
     )
-    master = run.master(D.refresh_master(t.master_dictionary, built), "rebuilt")
-
-    # Backend ids and stale fields in one new version: stale rows are deleted (with a report) or marked.
-    with_ids = apply_patch(master, D.backend_ids(master, fields), "columnid", insert=False)
-    if stale == "purge":
-        keys = run.write("stale_keys", D.stale_keys(master, fields).select("columnid"))
-        purged, report = D.purge_report(keys, {"master_dictionary": master})
-        run.write("purge_report", report)
-        master = run.master(with_ids.join(keys, "columnid", "left_anti"), "ids_purged")
-    else:
-        marks = D.tombstones(master, fields)
-        master = run.master(apply_patch(with_ids, marks, "columnid", insert=False), "ids_tombstoned")
-
-    # Definitions, in order: portal descriptions, attached dictionaries, steward workbooks.
-    portal = D.portal_definitions(master, fields, as_of)
-    master = run.master(apply_patch(master, portal, "columnid", insert=False), "portal")
-    attached = I.attachment_definition_patch(master, t.sheet_rows, as_of)
-    master = run.master(apply_patch(master, attached, "columnid", insert=False), "attachments")
+    rebuilt = D.refresh_master(t.master_dictionary, built)
+    master = run.write("master_before_submissions", settled(rebuilt, fields, t.migrations, t.sheet_rows, as_of, stale))
+
     submissions = I.steward_submission_rows(t.sheet_rows, C.submitted_files(t.form_responses))
-    accepted = I.accepted_submissions(submissions, master)
     run.write("unmatched_submissions", I.unmatched_submissions(submissions, master))
-    merged = I.merge_submissions(master, accepted)
-    master = run.master(apply_patch(master, merged, "columnid", insert=False), "stewards")
-    master = run.master(apply_patch(master, D.newly_documented(master), "columnid", insert=False), "documented")
-
+    master = run.write("master_dictionary", I.merge_submissions(master, I.accepted_submissions(submissions, master)))
     run.write("public_dictionary", D.public_dictionary(master), refuse_empty=True)
+    run.publish("asset_fields", "dictionary_attachments", "master_dictionary", "public_dictionary")
+
     receipts = receipts_frame(spark, run.receipts)
     audit = A.audit_loads(receipts.select("table_name", "source_rows", "loaded_rows"))
     return receipts.join(audit.select("table_name", "ratio", "success"), "table_name").orderBy("path")
@@ -96,3 +123,39 @@ def refresh_catalog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stale:
     """The full refresh into a new folder under the shared checkpoint root; returns the run's receipts."""
     return refresh(spark, root, scratch_path(spark, "refresh"), as_of=as_of, stale=stale)
 
+
+def refresh_master_from_catalog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The final master of a full refresh into a new folder under the shared checkpoint root."""
+    out = scratch_path(spark, "refresh")
+    refresh(spark, root, out, as_of=as_of)
+    return Tables(spark, out).master_dictionary
+
+
+# --- Reference SQL (DuckDB): one step after the other, each over the tables that the steps before it left ----
+
+def _over(sql: str, **tables: str) -> str:
+    for name, stage in tables.items():
+        sql = re.sub(rf"\b{name}\b", stage, sql)
+    return sql
+
+
+def _patched(master: str, patch: str, *columns: str) -> str:
+    new = ", ".join(f"coalesce(p.{c}, m.{c}) AS {c}" for c in columns)
+    return f"SELECT m.* REPLACE ({new}) FROM {master} m LEFT JOIN ({patch}) p ON p.columnid = m.columnid"
+
+
+_DEFINED = ("field_definition", "status", "date_last_changed")
+_MERGED = (*_DEFINED, "field_alias", "field_type_flag", "field_documented")
+REFRESH_MASTER_FROM_CATALOG_SQL = f"""
+WITH harvested AS ({HARVEST_CATALOG_FIELDS_SQL}),
+attached AS ({HARVEST_ATTACHMENTS_SQL}),
+all_fields AS (SELECT * FROM harvested UNION ALL {_over(BACKFILL_MISSING_FIELDS_SQL.replace("WITH", "SELECT * FROM (WITH", 1), asset_fields="harvested")}) ),
+rebuilt AS ({_over(REFRESH_MASTER_DICTIONARY_SQL, asset_fields="all_fields", dictionary_attachments="attached")}),
+placed AS ({_patched("rebuilt", _over(f"WITH {_BACKEND_SQL} SELECT columnid, nbeid FROM backend", asset_fields="all_fields", master_dictionary="rebuilt"), "nbeid")}),
+current AS (SELECT * FROM placed WHERE columnid IN (SELECT columnid FROM all_fields)),
+marked AS ({_patched("current", _over(NEWLY_DOCUMENTED_FIELDS_SQL, master_dictionary="current"), "field_documented")}),
+imported AS ({_patched("marked", _over(IMPORT_PORTAL_DEFINITIONS_SQL, asset_fields="all_fields", master_dictionary="marked"), *_DEFINED, "field_documented", "privateordeleted")}),
+completed AS ({_patched("imported", _over(ATTACHMENT_DEFINITION_PATCH_SQL, master_dictionary="imported"), *_DEFINED)}),
+merged AS ({_over(MERGE_STEWARD_SUBMISSIONS_SQL, master_dictionary="completed")})
+SELECT c.* REPLACE ({", ".join(f"m.{c} AS {c}" for c in _MERGED)}) FROM completed c JOIN merged m ON m.columnid = c.columnid
+"""

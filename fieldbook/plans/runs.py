@@ -71,7 +71,7 @@ def run_refresh_master(spark: SparkSession, root: str, out_root: str) -> DataFra
     """Write the rebuilt-and-upserted master to a new location."""
     t, run = Tables(spark, root), _Run(spark, out_root)
     built = D.build_master_dictionary(t.asset_fields, t.asset_inventory, t.dataset_inventory, t.dictionary_attachments,
-                                      t.dept_coordinators, t.department_lookup, t.global_fields, t.global_field_defs)
+                                      t.dept_coordinators, t.department_lookup, t.global_fields, t.global_field_defs, t.exclusion_lists)
     run.table("master_dictionary", D.refresh_master(t.master_dictionary, built))
     return run.done()
 
@@ -129,7 +129,7 @@ def run_steward_submissions(spark: SparkSession, root: str, out_root: str) -> Da
     subs = run.table("steward_submission_rows", I.steward_submission_rows(t.sheet_rows, files))
     run.table("unmatched_submissions", I.unmatched_submissions(subs, t.master_dictionary))
     accepted = I.accepted_submissions(subs, t.master_dictionary)
-    run.upsert_master(t.master_dictionary, I.merge_submissions(t.master_dictionary, accepted))
+    run.table("master_dictionary", I.merge_submissions(t.master_dictionary, accepted))
     return run.done()
 
 

@@ -13,6 +13,8 @@ S = T.StringType()
 TS = T.TimestampType()
 B = T.BooleanType()
 L = T.LongType()
+I = T.IntegerType()
+DB = T.DoubleType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -79,6 +81,14 @@ FORM_RESPONSES = _struct(("response_id", L), ("submitted_at", S), ("responses",
 
 SHEET_ROWS = _struct(("path", S), ("sheet", S), ("row_index", L), ("cells", T.ArrayType(S)))
 
+MIGRATIONS = _struct(("dataset_id", S), ("nbe_id", S))
+EXCLUSION_LISTS = _struct(("entry_id", L), ("departments", S), ("stewards", S))
+AGENCY_FIELD_LIST = _struct(
+    ("entry", S), ("feature_dataset", S), ("feature_class", S), ("source_attribute", S),
+    ("destination_attribute", S), ("definition", S),
+)
+AGENCY_LAYERS = _struct(("layer_name", S), ("dataset_id", S), ("inventory_id", S), ("dataset_name", S))
+
 # Columns of a rebuilt dictionary row, in output order.
 BUILT_COLUMNS = (
     "columnid", "datasetid", "dataset_name", "inventoryid", "field_name", "socrata_field_type", "field_type",
@@ -108,4 +118,22 @@ TABLES = {
     "master_dictionary": MASTER_DICTIONARY,
     "form_responses": FORM_RESPONSES,
     "sheet_rows": SHEET_ROWS,
+    "migrations": MIGRATIONS,
+    "exclusion_lists": EXCLUSION_LISTS,
+    "agency_field_list": AGENCY_FIELD_LIST,
+    "agency_layers": AGENCY_LAYERS,
+}
+
+# Published datasets whose columns are profiled.
+PROFILED_TABLES = {
+    "region": _struct(("r_regionkey", I), ("r_name", S)),
+    "nation": _struct(("n_nationkey", I), ("n_name", S), ("n_regionkey", I)),
+    "supplier": _struct(("s_suppkey", L), ("s_name", S), ("s_nationkey", I), ("s_acctbal", DB)),
+    "customer": _struct(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", DB), ("c_mktsegment", S)),
+    "part": _struct(("p_partkey", L), ("p_name", S), ("p_brand", S), ("p_type", S), ("p_size", I), ("p_retailprice", DB)),
+    "orders": _struct(("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", DB), ("o_orderdate", TS), ("o_orderpriority", S)),
+    "lineitem": _struct(
+        ("l_orderkey", L), ("l_partkey", L), ("l_suppkey", L), ("l_linenumber", I), ("l_quantity", DB), ("l_extendedprice", DB),
+        ("l_discount", DB), ("l_tax", DB), ("l_returnflag", S), ("l_linestatus", S), ("l_shipdate", TS)),
+    "events": _struct(("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", DB), ("props", S)),
 }

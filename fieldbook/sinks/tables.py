@@ -2,13 +2,16 @@
 
 A load counts the rows it writes with an observed metric during the write
 itself, then counts what landed from the written files' metadata, so a
-receipt costs no second pass over the data.  Tables are written to the path
-given; a job that rewrites a table it reads writes to a new path instead.
+receipt costs no second pass over the data.  A table is first written whole to
+a new folder, which then takes the place of the old one, so that a write that
+fails leaves the old table as it was.  The old table stays beside the new one,
+as ``{path}.before-...``, until its owner deletes it.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +23,37 @@ class EmptyResultError(RuntimeError):
     """Raised instead of replacing a table with nothing."""
 
 
-def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "overwrite",
-                refuse_empty: bool = False, partition_by: list[str] | None = None, with_table: bool = False):
-    """Write ``df`` as Parquet at ``path`` and return a receipt.
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Let the folder ``new`` become ``path``; what was there is kept as ``{path}.before-...``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(new, path)]
+    if files.exists(folder(path)):
+        moves.insert(0, (path, f"{path}.before-{uuid.uuid4().hex[:12]}"))
+    for source, target in moves:
+        if not files.rename(folder(source), folder(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+
+def write_table(df: DataFrame, path: str, name: str | None = None, refuse_empty: bool = False,
+                partition_by: list[str] | None = None, with_table: bool = False):
+    """Replace the Parquet table at ``path`` with ``df`` and return a receipt.
 
     With ``refuse_empty`` the call fails before it writes if there are no
-    rows, so the table at ``path`` stays as it was.  With ``with_table`` the written table is
-    returned too, read back once, as ``(receipt, DataFrame)``.
+    rows.  With ``with_table`` the written table is returned too, read back
+    once, as ``(receipt, DataFrame)``.
     """
     spark = df.sparkSession
     if refuse_empty and df.isEmpty():
         raise EmptyResultError(f"refusing to replace {name or path} with an empty result")
     obs = Observation(f"load-{name or os.path.basename(path.rstrip('/'))}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    writer = observed.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    writer.parquet(new)
+    put_in_place(spark, new, path.rstrip("/"))
     source_rows = int(obs.get["rows"])
     landed = spark.read.parquet(path)
     loaded_rows = landed.count()

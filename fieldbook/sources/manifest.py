@@ -41,14 +41,14 @@ def load_entry(spark: SparkSession, entry: Row, source_dir: str, current_root: s
     out = table_path(out_root, entry.target)
     key = (entry.key or "").strip()
     if not key:
-        r = write_table(rows, out, name=entry.name, mode="overwrite")
+        r = write_table(rows, out, name=entry.name)
         mode = "replace"
     else:
         existing = spark.read.schema(schema).parquet(table_path(current_root, entry.target)) if schema else \
             spark.read.parquet(table_path(current_root, entry.target))
         patch = one_per_key(rows, key, [c for c in rows.columns if c != key], blank_values=False)
         merged = apply_patch(existing, patch, key, insert=True)
-        write_table(merged, out, name=entry.name, mode="overwrite")
+        write_table(merged, out, name=entry.name)
         # An upsert lands a row for each patch row whose key is now in the table.
         landed = spark.read.parquet(out).select(key)
         r = Row(table_name=entry.name, path=out, source_rows=rows.count(),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbook.schemas import TABLES
+from fieldbook.schemas import PROFILED_TABLES, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,7 +17,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table under ``root`` with its declared schema."""
-    schema = TABLES.get(name)
+    schema = TABLES.get(name) or PROFILED_TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from fieldbook.schemas import TABLES
+from fieldbook.schemas import PROFILED_TABLES, TABLES
 
 
 def data_root(sf: str) -> str:
@@ -20,7 +20,7 @@ def data_root(sf: str) -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
+    for name in [*TABLES, *PROFILED_TABLES]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -147,12 +147,16 @@ def test_documented_rules_differ_on_attachments(spark):
 
 
 def test_half_filled_exclusion_rows_exclude_nothing_extra(spark):
+    excluded = lambda *rows: frame(spark, schemas.EXCLUSION_LISTS, rows)
     flds = fields(spark, [{"systemid": "w", "field_name": "a", "department": "Water"}])
     built = _build(spark, flds, lookup=[{"department_string": "Water", "department_transform": "Water"}],
-                   excluded_departments=["Parks"], excluded_stewards=[""])
+                   exclusion_lists=excluded({"departments": "Parks", "stewards": ""}, {"departments": None, "stewards": "Water"}, {"departments": "WATER"}))
     assert rows_of(built, "do_not_process") == [(False,)]
     built = _build(spark, flds, lookup=[{"department_string": "Water", "department_transform": "Water"}],
-                   excluded_departments=["Water"])
+                   exclusion_lists=excluded({"departments": "Water"}, {"departments": "Water", "stewards": " "}))
+    assert rows_of(built, "do_not_process") == [(True,)]
+    built = _build(spark, flds, owners=[{"u_id": "w", "type": "dataset", "data_steward_email": "a@city.example"}],
+                   exclusion_lists=excluded({"stewards": "b@city.example"}, {"departments": "Parks", "stewards": "a@city.example"}))
     assert rows_of(built, "do_not_process") == [(True,)]
 
 
@@ -389,20 +393,3 @@ def test_purge_reports_per_target(spark):
     purged, report = D.purge_report(keys, {"master_dictionary": m, "field_profiles": profiles})
     assert rows_of(purged["master_dictionary"], "columnid") == [("keep",)]
     assert rows_of(report) == [("field_profiles", 1, 1), ("master_dictionary", 2, 2)]
-
-
-def test_search_pages_and_response_lines_read_with_declared_schemas(spark, tmp_path):
-    from fieldbook.sources.documents import read_json, read_responses, read_search_pages
-    page = tmp_path / "page.json"
-    page.write_text('{"results": [{"view": {"id": "v1", "name": "N", "viewType": "tabular", "flags": [], '
-                    '"columns": [{"id": 1, "fieldName": "a", "dataTypeName": "text"}], '
-                    '"metadata": {"custom_fields": {"Department Metrics": {"Publishing Department": "Parks"}}}}}]}')
-    views = read_search_pages(spark, str(page))
-    assert views.columns == [f.name for f in schemas.CATALOG_VIEWS.fields]
-    assert rows_of(C.harvest_fields(views), "columnid", "department") == [("v1_a", "Parks")]
-    lines = tmp_path / "responses.json"
-    lines.write_text('{"id": 5, "submitted_at": "2026-01-01T00:00:00Z", "responses": {"q": "[{\\"id\\": \\"1\\", \\"filename\\": \\"f.xlsx\\"}]"}}\n')
-    assert rows_of(C.submitted_files(read_responses(spark, str(lines))), "response_id", "file_name") == [(5, "1_f.xlsx")]
-    wrapped = tmp_path / "wrapped.json"
-    wrapped.write_text('{"rows": [{"a": "x"}, {"a": "y"}]}')
-    assert rows_of(read_json(spark, str(wrapped), spark.createDataFrame([], "a string").schema, root="rows")) == [("x",), ("y",)]

@@ -1,11 +1,18 @@
-"""The full refresh: every load lands whole, and a second refresh over its own output changes nothing."""
+"""The full refresh: every load lands whole, a second refresh over its own output changes nothing, stages see each
+other's tables, and a failing stage leaves the published tables alone."""
 
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from fieldbook import schemas
+from fieldbook.operators import intake
 from fieldbook.plans.refresh import refresh
 from fieldbook.schemas import TABLES
-from tests.helpers import rows_of
+from fieldbook.sources.tables import Tables
+from tests.helpers import frame, rows_of
 from tests.oracle import data_root
 
 
@@ -19,27 +26,78 @@ def _root_with(first_root, replacements):
 
 def test_second_refresh_is_a_fixpoint(spark):
     root = data_root("sf0.001")
-    out1 = tempfile.mkdtemp(prefix="refresh-1-")
+    out1, out2 = tempfile.mkdtemp(prefix="refresh-1-"), tempfile.mkdtemp(prefix="refresh-2-")
     receipts = refresh(spark, root, out1).collect()
-    assert all(r.success and r.source_rows == r.loaded_rows for r in receipts)
-    final1 = sorted(r.path for r in receipts if os.path.basename(r.path).startswith("master_"))[-1]
-    root2 = _root_with(root, {"master_dictionary": final1, "asset_fields": os.path.join(out1, "asset_fields.parquet")})
-    out2 = tempfile.mkdtemp(prefix="refresh-2-")
-    receipts2 = refresh(spark, root2, out2).collect()
-    final2 = sorted(r.path for r in receipts2 if os.path.basename(r.path).startswith("master_"))[-1]
-    assert rows_of(spark.read.parquet(final1)) == rows_of(spark.read.parquet(final2))
-    stale = [r for r in receipts2 if r.table_name == "stale_keys"][0]
-    assert stale.loaded_rows == 0
+    assert all(r.success and r.source_rows == r.loaded_rows and os.path.exists(r.path) for r in receipts)
+    root2 = _root_with(root, {name: os.path.join(out1, f"{name}.parquet") for name in ("master_dictionary", "asset_fields", "dictionary_attachments")})
+    refresh(spark, root2, out2)
+    # Definitions come in after documented fields are marked, so the next run marks the fields that got one.
+    first, second = (Tables(spark, out).master_dictionary for out in (out1, out2))
+    assert rows_of(first.drop("field_documented")) == rows_of(second.drop("field_documented"))
+    marked = second.join(first.withColumnRenamed("field_documented", "before"), "columnid").where(~F.col("field_documented").eqNullSafe(F.col("before")))
+    assert marked.where(~F.col("field_documented") | F.coalesce(second.field_definition, F.lit("")).isin("", " ")).count() == 0
 
 
 def test_tombstone_mode_marks_instead_of_deleting(spark):
-    from pyspark.sql import functions as F
+    root, out = data_root("sf0.001"), tempfile.mkdtemp(prefix="refresh-t-")
+    refresh(spark, root, out, stale="tombstone")
+    before, after, fields = Tables(spark, root).master_dictionary, Tables(spark, out).master_dictionary, Tables(spark, out).asset_fields
+    assert before.join(after, "columnid", "left_anti").count() == 0
+    gone = after.join(fields, "columnid", "left_anti")
+    open_ = F.coalesce("status", F.lit("")).isin("", "For Review by Steward", "Entered on Portal") & (F.coalesce("datasetid", F.lit("")) != "#N/A")
+    assert gone.where(open_).count() > 0 and gone.where(open_ & ~F.col("privateordeleted")).count() == 0
 
-    root = data_root("sf0.001")
-    out = tempfile.mkdtemp(prefix="refresh-t-")
-    receipts = refresh(spark, root, out, stale="tombstone").collect()
-    assert all(r.success for r in receipts)
-    versions = sorted(r.path for r in receipts if os.path.basename(r.path).startswith("master_"))
-    rebuilt, marked = spark.read.parquet(versions[0]), spark.read.parquet(versions[1])
-    assert marked.count() == rebuilt.count()
-    assert marked.where(F.col("privateordeleted")).count() >= rebuilt.where(F.col("privateordeleted")).count()
+
+@pytest.fixture
+def small_root(spark):
+    """Tables made up for the test: one dataset with two fields and a dictionary that was attached just now."""
+    column = lambda i, name: {"id": i, "name": name, "fieldName": name.lower(), "dataTypeName": "text", "renderTypeName": "text", "description": None}
+    attached = {"assetId": "a1", "blobId": None, "filename": "datadict.xlsx", "name": "datadict.xlsx"}
+    cells = [["", "", "", ""]] * 4 + [["Field Name", "Definition", "Type", "Notes"], ["Tree", "A woody plant", "", ""]]
+    steward = [["columnid", "field_definition"], ["ds_year", "Year of planting"]]
+    rows = {
+        "catalog_views": [{"id": "ds", "name": "Trees", "viewType": "tabular", "flags": [], "createdAt": 0, "viewLastModified": 1,
+                           "columns": [column(1, "Tree"), column(2, "Year")], "metadata": {"custom_fields": None, "attachments": [attached]}}],
+        "sheet_rows": [{"path": "attachments/ds/datadict.xlsx", "sheet": "DataDictionary", "row_index": i, "cells": c} for i, c in enumerate(cells)]
+        + [{"path": "uploads/7_s.xlsx", "sheet": "Trees", "row_index": i, "cells": c} for i, c in enumerate(steward)],
+        "form_responses": [{"response_id": 1, "submitted_at": None, "responses": {"q": '[{"id": "7", "filename": "s.xlsx"}]'}}],
+        "migrations": [{"dataset_id": "ds", "nbe_id": "table-1"}],
+        "master_dictionary": [
+            {"columnid": "ds_year", "datasetid": "ds", "status": "Submitted by Steward", "field_definition": "Old", "do_not_process": False},
+            {"columnid": "gone_x", "datasetid": "gone", "status": ""}],
+    }
+    folder = tempfile.mkdtemp(prefix="refresh-small-")
+    for name, schema in TABLES.items():
+        frame(spark, schema, rows.get(name, [])).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_new_fields_and_attachments_count_in_the_same_run(spark, small_root):
+    refresh(spark, small_root, small_root, as_of="2027-02-03 00:00:00")
+    master = Tables(spark, small_root).master_dictionary
+    assert rows_of(master, "columnid", "nbeid", "status", "field_definition", "data_dictionary_attached") == [
+        ("ds_tree", "table-1", "Complete", "A woody plant", True), ("ds_year", "table-1", "Submitted by Steward", "Old", True)]
+    assert rows_of(Tables(spark, small_root).dictionary_attachments, "attachment_id") == [("a1",)]
+
+
+def test_a_submission_without_a_time_leaves_none_in_the_master(spark):
+    master = frame(spark, schemas.MASTER_DICTIONARY, [{"columnid": "a", "status": "", "date_last_changed": None}, {"columnid": "b", "status": "Complete"}])
+    accepted = master.where("columnid = 'a'").selectExpr(
+        "'p' path", "0L row_index", "columnid", "'New' field_definition", "'' field_alias", "'' field_type_flag", "timestamp(null) date_last_changed")
+    dated = master.withColumn("date_last_changed", F.timestamp_seconds(F.lit(0)))
+    merged = intake.merge_submissions(dated, accepted)
+    assert merged.columns == master.columns
+    assert [(r.columnid, r.field_definition, r.date_last_changed is None) for r in merged.orderBy("columnid").collect()] == [("a", "New", True), ("b", None, False)]
+
+
+def test_a_failing_stage_leaves_the_published_tables(spark, small_root, monkeypatch):
+    names = ("asset_fields", "dictionary_attachments", "master_dictionary")
+    before = {name: rows_of(Tables(spark, small_root)[name]) for name in names}
+
+    def fails(*_):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(intake, "merge_submissions", fails)
+    with pytest.raises(ValueError):
+        refresh(spark, small_root, small_root)
+    assert {name: rows_of(Tables(spark, small_root)[name]) for name in names} == before
