@@ -23,7 +23,6 @@ from fieldbook.plans.crosswalk import DEFAULT_AGENCY, agency_definitions, agency
 from fieldbook.plans.dictionary import DEFAULT_AS_OF
 from fieldbook.schemas import MASTER_COLUMNS
 from fieldbook.sinks.tables import receipts_frame, write_csv, write_json, write_table
-from fieldbook.sinks.workbooks import packet_rows, write_packets
 from fieldbook.sources.tables import Tables
 
 
@@ -133,22 +132,6 @@ def run_steward_submissions(spark: SparkSession, root: str, out_root: str) -> Da
     return run.done()
 
 
-def run_review(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
-               max_rows: int = 50_000) -> DataFrame:
-    """Prepare a review round: the manifest as JSON, notices in an outbox table, one packet per steward,
-    and the dispatched fields marked 'For Review by Steward' in the master."""
-    t, run = Tables(spark, root), _Run(spark, out_root)
-    m = t.master_dictionary
-    manifest = run.table("review_manifest", R.review_manifest(m, as_of))
-    run.json("review_manifest", manifest)
-    run.table("review_outbox", R.review_notices(m, as_of))
-    backlog = R.steward_backlog(m).join(manifest.select("data_steward"), "data_steward", "left_semi")
-    rows = packet_rows(manifest, backlog, R.review_sheet_rows_by_dataset(m), max_rows)
-    run.table("review_packets", write_packets(rows, f"{run.out}/packets"))
-    run.upsert_master(m, R.mark_for_review(m, as_of))
-    return run.done()
-
-
 def run_crosswalk_submission(spark: SparkSession, root: str, out_root: str, agency: str = DEFAULT_AGENCY) -> DataFrame:
     """Write an agency's defined, linked crosswalk fields as a submission CSV."""
     t, run = Tables(spark, root), _Run(spark, out_root)

@@ -29,5 +29,5 @@ def paged_table_read(spark: SparkSession, root: str, table: str = "master_dictio
 def deliver_rows(spark: SparkSession, root: str, outbox: str | None = None, batch_size: int = 1000) -> DataFrame:
     """Send the public dictionary to an outbox service in chunks and sum the receipts."""
     rows = public_dictionary(Tables(spark, root).master_dictionary)
-    sender = file_drop_sender((outbox or scratch_path(spark, "outbox")).replace("file:", ""))
+    sender = file_drop_sender(outbox or scratch_path(spark, "outbox"))
     return total_receipts(deliver(rows, sender, batch_size=batch_size))

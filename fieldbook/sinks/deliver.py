@@ -11,7 +11,6 @@ attempts fails the task, and thus the job, rather than being skipped.
 from __future__ import annotations
 
 import json
-import os
 import time
 from collections.abc import Callable, Iterator
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.session import ship_package
+from fieldbook.sinks.files import output_stream
 
 RECEIPT_SCHEMA = "partition int, chunk int, rows long, accepted long, attempts int"
 _RECEIPT_ARROW = pa.schema([("partition", pa.int32()), ("chunk", pa.int32()), ("rows", pa.int64()),
@@ -90,11 +90,8 @@ def file_drop_sender(folder: str) -> Sender:
     accepted once.  ``folder`` must be storage every executor can write.
     """
     def send(records: list[dict], key: str) -> int:
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{key}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
+        with output_stream(folder, f"{key}.json") as stream:
             for r in records:
-                fh.write(json.dumps(r, ensure_ascii=False, default=str) + "\n")
-        os.replace(tmp, os.path.join(folder, f"{key}.json"))
+                stream.write((json.dumps(r, ensure_ascii=False, default=str) + "\n").encode())
         return len(records)
     return send

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from fieldbook.plans import runs
+from fieldbook.plans.review import review_round
 from fieldbook.schemas import MASTER_COLUMNS
 from tests.oracle import data_root
 
@@ -20,7 +21,7 @@ RUNS = [
     (runs.run_master_patch, {"which": "newly_documented"}),
     (runs.run_attachment_definitions, {}),
     (runs.run_steward_submissions, {}),
-    (runs.run_review, {}),
+    (review_round, {}),
     (runs.run_crosswalk_submission, {}),
 ]
 

@@ -9,10 +9,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fieldbook.operators import review as R
-from fieldbook.plans.review import write_review_packets
+from fieldbook.plans.review import review_round, write_review_packets
+from fieldbook.plans.transfer import deliver_rows
 from fieldbook.sources.tables import Tables
 from fieldbook.sources.workbooks import read_workbooks
 from fieldbook.sources.xlsx import read_workbook, sheet_name, write_workbook
+from tests.helpers import master
 from tests.oracle import data_root
 
 
@@ -38,22 +40,46 @@ def test_corrupt_file_is_reported_not_fatal(spark):
     assert sorted((r.path, r.error is None) for r in rows) == [("broken.xlsx", False), ("good.xlsx", True)]
 
 
+def _bodies(spark, folder):
+    back = read_workbooks(spark, folder, skip_sheets=()).where(F.col("row_index") > 0)
+    steward = F.regexp_extract("path", r"^([^/]+)/", 1)
+    is_summary = F.col("sheet") == "Dataset Summary"
+    return [back.where(when).select(steward.alias("data_steward"), "cells") for when in (~is_summary, is_summary)]
+
+
 def test_packets_round_trip_to_review_sheet_rows(spark):
     root = data_root("sf0.001")
-    master = Tables(spark, root).master_dictionary
-    for max_rows in (50_000, 7):
-        folder = tempfile.mkdtemp(prefix="packets-")
-        written = write_review_packets(spark, root, out_dir=folder, max_rows=max_rows)
-        assert written.count() >= R.review_manifest(master, "2027-01-01").count()
-        back = read_workbooks(spark, folder, skip_sheets=()).where(F.col("row_index") > 0)
-        steward = F.regexp_extract("path", r"^([^/]+)/", 1)
-        body = back.where(F.col("sheet") != "Dataset Summary").select(steward.alias("data_steward"), "cells")
-        expected = R.review_sheet_rows(master).select(
-            "data_steward", F.array(*[F.col(c) for c in R.SHEET_COLUMNS]).alias("cells"))
-        assert body.exceptAll(expected).count() == 0 and expected.exceptAll(body).count() == 0
-        # A dataset split over several packet parts is listed in each part's summary.
-        summary = back.where(F.col("sheet") == "Dataset Summary").select(steward.alias("data_steward"), "cells").distinct()
-        backlog = R.steward_backlog(master).join(R.review_manifest(master, "2027-01-01").select("data_steward"), "data_steward", "left_semi")
-        expected = backlog.select("data_steward", F.array("inventoryid", "datasetid", "dataset_name", "open_data_portal_url",
-                                                          F.col("number_of_fields").cast("string")).alias("cells"))
-        assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
+    fields = Tables(spark, root).master_dictionary
+    folder = tempfile.mkdtemp(prefix="packets-")
+    written = write_review_packets(spark, root, out_dir=f"file://{folder}")
+    assert written.count() == written.select("data_steward").distinct().count() == R.review_manifest(fields, "2027-01-01").count()
+    body, summary = _bodies(spark, folder)
+    expected = R.review_sheet_rows(fields).select("data_steward", F.array(*R.SHEET_COLUMNS).alias("cells"))
+    assert body.exceptAll(expected).count() == 0 and expected.exceptAll(body).count() == 0
+    expected = R.packet_backlog(fields).select("data_steward", F.array(
+        "inventoryid", "datasetid", "dataset_name", "open_data_portal_url", F.col("number_of_fields").cast("string")).alias("cells"))
+    assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
+
+
+def test_a_steward_of_many_fields_gets_one_workbook(spark):
+    rows = [{"columnid": "x", "datasetid": "big", "data_steward": "a/b@c", "dataset_name": "Big"}, {"columnid": "y", "datasetid": "small", "data_steward": "a/b@c"},
+            {"columnid": "z", "datasetid": " ", "data_steward": "a/b@c"}, {"columnid": "w", "datasetid": "own", "data_steward": "a_b@c", "status": "Complete"},
+            {"columnid": "v", "datasetid": "own", "data_steward": "a_b@c"}]
+    many = spark.range(60_000).withColumnRenamed("id", "n")
+    made_up = master(spark, rows)
+    big = made_up.where("columnid = 'x'").crossJoin(many).withColumn("columnid", F.concat("columnid", "n")).drop("n")
+    root, out = tempfile.mkdtemp(prefix="many-"), tempfile.mkdtemp(prefix="round-")
+    made_up.where("columnid != 'x'").unionByName(big).write.parquet(os.path.join(root, "master_dictionary.parquet"))
+    review_round(spark, root, out)
+    packets = {r.data_steward: r for r in spark.read.parquet(os.path.join(out, "review_packets.parquet")).collect()}
+    assert {s: tuple(r)[3:] for s, r in packets.items()} == {"a/b@c": (2, 60_001, 60_001), "a_b@c": (1, 2, 1)}
+    sheets = read_workbooks(spark, os.path.join(out, "packets"), skip_sheets=()).groupBy("path", "sheet").count()
+    assert sorted(r["count"] for r in sheets.collect()) == [2, 2, 3, 3, 60_001]
+    marked = spark.read.parquet(os.path.join(out, "master_dictionary.parquet")).where("status = 'For Review by Steward'")
+    assert marked.count() == 60_002 and marked.where("columnid = 'z'").count() == 0
+
+
+def test_delivery_writes_to_a_uri(spark):
+    folder = tempfile.mkdtemp(prefix="outbox-")
+    total = deliver_rows(spark, data_root("odd"), outbox=f"file://{folder}").first()
+    assert spark.read.json(folder).count() == total.rows_sent == total.rows_accepted > 0
