@@ -232,9 +232,10 @@ def submitted_files(responses: DataFrame) -> DataFrame:
     """
     answers = responses.select("response_id", "submitted_at", F.explode("responses").alias("_q", "_v"))
     lists = answers.where(F.col("_v").rlike(r"(?s)^\s*\[.*\]\s*$"))
-    elems = lists.select(
-        "response_id", "submitted_at", F.explode(F.try_variant_get(F.try_parse_json("_v"), "$", "array<variant>")).alias("_e")
-    )
+    # The parser ignores what follows a value, but not what follows an element of a list.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("_v"), F.lit("]"))), "$", "array<variant>")
+    one = lists.select("response_id", "submitted_at", whole.alias("_l")).where(F.size("_l") == 1)
+    elems = one.select("response_id", "submitted_at", F.explode(F.try_variant_get(F.col("_l")[0], "$", "array<variant>")).alias("_e"))
     parsed = elems.where(F.schema_of_variant("_e").startswith("OBJECT")).select(
         "response_id", "submitted_at",
         F.struct(*(F.try_variant_get("_e", f"$.{c}", "string").alias(c) for c in ("id", "filename"))).alias("_f")

@@ -1,16 +1,9 @@
 """Keep the harvested fields current while catalog view documents land.
 
-Documents are read as a file stream.  Each micro-batch
-
-1. stores the newly landed documents in a state table of views;
-2. finds the affected datasets: the views in the batch and the geo views
-   whose layer is among them;
-3. recomputes the latest version of those views (and their layers) from all
-   stored documents, so a late, older version never wins and an exact copy
-   changes nothing;
-4. writes the fields of the affected datasets into a merge-on-read fields
-   table; a dataset whose fields vanished gets a marker row, so removed
-   fields disappear from the current view.
+Documents are read as a file stream.  The state holds the latest version of every view, the geo views that
+use each layer, and the fields of each dataset.  A micro-batch brings its views up to date, so a late, older
+version never wins and an exact copy changes nothing, and then harvests the datasets it touched anew: its
+views, and the geo views whose layer is among them.  It reads only the state of these.
 
 The checkpoint records which files were processed; on restart the stream
 resumes after the last committed batch.
@@ -20,53 +13,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldbook.operators.catalog import FIELD_COLUMNS, harvest_fields, latest_views
+from fieldbook.operators.catalog import harvest_fields, latest_views
 from fieldbook.plans.catalog import HARVEST_CATALOG_FIELDS_SQL
-from fieldbook.schemas import CATALOG_VIEWS
-from fieldbook.session import scratch_path
-from fieldbook.streaming import state
+from fieldbook.schemas import ASSET_FIELDS, CATALOG_VIEWS
+from fieldbook.session import cut_lineage, scratch_path
+from fieldbook.streaming.state import KeyedState
 
+PARENTS = StructType([StructField("id", StringType()), StructField("parent", StringType())])
 
-def _affected_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """View ids in the batch plus geo views whose first layer is in the batch."""
-    ids = batch.select("id").distinct()
-    parents = stored.where(F.col("viewType") == "geo").select(
-        F.col("id").alias("_pid"), F.try_element_at("childViews", F.lit(1)).alias("id")
-    ).join(ids, "id", "left_semi").select(F.col("_pid").alias("id"))
-    return ids.unionByName(parents).distinct()
+
+def _states(spark: SparkSession, state_dir: str) -> tuple[KeyedState, KeyedState, KeyedState]:
+    return (KeyedState(spark, f"{state_dir}/views", "id", CATALOG_VIEWS), KeyedState(spark, f"{state_dir}/parents", "id", PARENTS),
+            KeyedState(spark, f"{state_dir}/fields", "systemid", ASSET_FIELDS))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    views_path, fields_path = f"{state_dir}/views", f"{state_dir}/fields"
-    state.write_batch(batch, views_path, batch_id)
-    stored = spark.read.parquet(views_path).drop("batch")
-    affected = _affected_ids(batch, stored)
-    # Only the affected views and their layers are reduced to their latest versions.
-    layers = stored.join(affected, "id", "left_semi").select(F.try_element_at("childViews", F.lit(1)).alias("id"))
-    scope_ids = affected.unionByName(layers.where(F.col("id").isNotNull())).distinct()
-    scope = latest_views(stored.join(scope_ids, "id", "left_semi"))
-    fields = harvest_fields(scope).join(affected.select(F.col("id").alias("systemid")), "systemid", "left_semi")
-    marker = affected.select(
-        F.col("id").alias("systemid"), *[F.lit(None).cast(t).alias(c) for c, t in _FIELD_TYPES if c != "systemid"]
-    ).withColumn("_marker", F.lit(True))
-    out = fields.withColumn("_marker", F.lit(False)).unionByName(marker)
-    state.write_batch(out, fields_path, batch_id)
-
-
-_FIELD_TYPES = [
-    ("columnid", "string"), ("systemid", "string"), ("dataset_name", "string"), ("department", "string"),
-    ("field_name", "string"), ("field_type", "string"), ("field_render_type", "string"),
-    ("field_api_name", "string"), ("field_description", "string"), ("data_type", "string"),
-    ("childview", "string"), ("rowsupdatedat", "timestamp"), ("createdat", "timestamp"),
-]
+    views, parents, fields = _states(spark, state_dir)
+    ids = batch.select("id").distinct()
+    current = cut_lineage(latest_views(views.of(ids, batch_id).unionByName(batch.select(*CATALOG_VIEWS.names))))
+    layer = F.try_element_at("childViews", F.lit(1))
+    uses = current.where((F.col("viewType") == "geo") & layer.isNotNull()).select(layer.alias("id"), F.col("id").alias("parent"))
+    # A geo view that has turned to another layer is harvested once too often, which changes nothing.
+    parents.replace(uses, uses.distinct(), batch_id, by=("id", "parent"))
+
+    using = parents.of(ids, batch_id).select(F.col("parent").alias("id")).join(ids, "id", "left_anti").distinct()
+    datasets = current.unionByName(views.of(using, batch_id))
+    layers = datasets.where(layer.isNotNull()).select(layer.alias("id")).distinct().join(datasets.select("id"), "id", "left_anti")
+    affected = ids.unionByName(using).select(F.col("id").alias("systemid"))
+    harvested = harvest_fields(datasets.unionByName(views.of(layers, batch_id))).join(affected, "systemid", "left_semi")
+    fields.replace(affected, harvested, batch_id)
+    views.replace(ids, current, batch_id)
 
 
 def current_fields(spark: SparkSession, state_dir: str) -> DataFrame:
     """The harvested fields as of the last committed batch."""
-    columns = ", ".join(f"{c} {t}" for c, t in [*_FIELD_TYPES, ("_marker", "boolean")])
-    rows = state.latest_by_key(spark, f"{state_dir}/fields", "systemid", spark.createDataFrame([], columns))
-    return rows.where(~F.col("_marker")).select(*FIELD_COLUMNS)
+    return _states(spark, state_dir)[2].all()
 
 
 def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str, glob: str = "*.parquet",

@@ -386,6 +386,12 @@ def test_submission_times_parse_iso_forms_only(spark):
         assert rows_of(I.steward_submission_rows(sh, _files(spark, at)), "submitted_at") == [(expected,)]
 
 
+def test_text_after_a_list_of_files_makes_it_no_list(spark):
+    answers = ['[{"id": 3, "filename": "a"}]', '[{"id": 4, "filename": "a"}] [1]', '[{"id": 5, "filename": "a"}], []', '[[{"id": 6, "filename": "a"}]]']
+    responses = frame(spark, schemas.FORM_RESPONSES, [{"response_id": i, "responses": {"q": a}} for i, a in enumerate(answers)])
+    assert rows_of(C.submitted_files(responses), "file_name") == [("3_a",)]
+
+
 def test_purge_reports_per_target(spark):
     m = master(spark, [{"columnid": "keep"}, {"columnid": "gone"}, {"columnid": "gone2"}])
     profiles = spark.createDataFrame([("gone", 1), ("keep", 2)], "columnid string, n int")

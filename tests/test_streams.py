@@ -10,6 +10,7 @@ from fieldbook.operators import intake as I
 from fieldbook.sources.tables import Tables
 from fieldbook.streaming import catalog as catalog_stream
 from fieldbook.streaming import submissions as submission_stream
+from fieldbook.streaming.state import KeyedState
 from tests.helpers import rows_of
 from tests.oracle import data_root
 
@@ -64,3 +65,29 @@ def test_submission_stream_equals_in_order_batch(spark):
     subs = I.steward_submission_rows(t.sheet_rows, C.submitted_files(t.form_responses))
     expected = I.apply_in_order(t.master_dictionary, I.matched_submissions(subs, t.master_dictionary))
     assert rows_of(got) == rows_of(expected)
+
+    # The responses land once more: nothing is added anywhere.
+    unmatched = I.unmatched_submissions(subs, t.master_dictionary)
+    assert rows_of(submission_stream.unmatched_rows(spark, f"{run}/state")) == rows_of(unmatched) != []
+    t.form_responses.coalesce(1).write.parquet(os.path.join(staging, "again"))
+    for f in os.listdir(os.path.join(staging, "again")):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(staging, "again", f), os.path.join(landing, f"again-{f}"))
+    submission_stream.start(spark, landing, f"{run}/state", f"{run}/ck", t.sheet_rows, t.master_dictionary).awaitTermination()
+    assert rows_of(submission_stream.unmatched_rows(spark, f"{run}/state")) == rows_of(unmatched)
+    assert rows_of(submission_stream.current_master(spark, f"{run}/state", t.master_dictionary)) == rows_of(expected)
+
+
+def test_state_reads_its_own_buckets_and_survives_a_repeated_batch(spark):
+    path = tempfile.mkdtemp(prefix="state-")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k string, v long")
+    state = KeyedState(spark, path, "k", rows(("a", 1)).schema, buckets=8)
+    assert state.all().collect() == []
+    first = rows(*((c, 0) for c in "abcdefgh"))
+    state.replace(first, first, 0)
+    for _ in range(2):
+        assert rows_of(state.of(rows(("a", 9)), 1)) == [("a", 0)]
+        state.replace(rows(("a", 9), ("b", 9)), rows(("a", 1), ("a", 2)), 1)
+        assert rows_of(state.all()) == [("a", 1), ("a", 2), *((c, 0) for c in "cdefgh")]
+    written = [name for name in os.listdir(os.path.join(path, "data", "batch=1")) if name.startswith("bucket=")]
+    assert 1 <= len(written) <= 2 < len([name for name in os.listdir(os.path.join(path, "data", "batch=0")) if name.startswith("bucket=")])
