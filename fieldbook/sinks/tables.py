@@ -39,13 +39,11 @@ def write_table(df: DataFrame, path: str, name: str | None = None, refuse_empty:
                 partition_by: list[str] | None = None, with_table: bool = False):
     """Replace the Parquet table at ``path`` with ``df`` and return a receipt.
 
-    With ``refuse_empty`` the call fails before it writes if there are no
-    rows.  With ``with_table`` the written table is returned too, read back
+    With ``refuse_empty`` the call fails and leaves the old table if there are
+    no rows.  With ``with_table`` the written table is returned too, read back
     once, as ``(receipt, DataFrame)``.
     """
     spark = df.sparkSession
-    if refuse_empty and df.isEmpty():
-        raise EmptyResultError(f"refusing to replace {name or path} with an empty result")
     obs = Observation(f"load-{name or os.path.basename(path.rstrip('/'))}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write
@@ -53,8 +51,10 @@ def write_table(df: DataFrame, path: str, name: str | None = None, refuse_empty:
         writer = writer.partitionBy(*partition_by)
     new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
     writer.parquet(new)
-    put_in_place(spark, new, path.rstrip("/"))
     source_rows = int(obs.get["rows"])
+    if refuse_empty and not source_rows:
+        raise EmptyResultError(f"refusing to replace {name or path} with an empty result")
+    put_in_place(spark, new, path.rstrip("/"))
     landed = spark.read.parquet(path)
     loaded_rows = landed.count()
     receipt = Row(table_name=name or path, path=path, source_rows=source_rows, loaded_rows=loaded_rows,
