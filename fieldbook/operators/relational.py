@@ -8,8 +8,8 @@ They are thin, but they fix the semantics the rules depend on:
 * blank keys never match;
 * a patch changes only the columns it supplies (NULL = leave alone,
   '' = clear), and inserted rows get blank strings and false flags;
-* broadcasting happens only behind a row-count bound, otherwise the join
-  stays a shuffle join that adaptive execution may still convert.
+* which side of a join is broadcast is left to the planner and adaptive
+  execution, which know the sizes.
 """
 
 from __future__ import annotations
