@@ -1,10 +1,10 @@
 """Find licence notices in texts by their likeness to templates, with DataFrame functions alone.
 
-Each line, sentence, paragraph and whole text is a candidate, and so is each run of words that is as long as
-a template and shares one of its telling pairs of words at the same place.  A candidate's likeness to a template is the Dice
-coefficient of their sets of word pairs.  Two sets can only be alike if their sizes are, so a
-candidate is compared with the templates of fitting size and most are compared with none.  Nothing that is
-alike can lack all telling pairs of a template, so texts without a word of any are left out at once.
+Whatever is alike to a template holds one of its telling pairs of words.  So the search looks for these pairs
+alone and compares what stands around them: the sentence, line, paragraph and text, and the run of words that
+is as long as the template and has the pair at the same place.  A candidate's likeness is the Dice coefficient
+of both sets of word pairs.  Two sets can only be alike if their sizes are, so a candidate is compared with the
+templates of fitting size alone, and what is longer than any of these is no candidate.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import json
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.llm.frames import read
 
 LIKENESS = 0.8
 
+#: Marks on the last word of a sentence, line and paragraph; texts lose these control characters first.
+SENTENCE, LINE, PARAGRAPH = "\x01", "\x02", "\x03"
+
 #: Words that say little about whether a text speaks of a licence.
 COMMON = frozenset("a all an and any are as at be but by can for from if in is it its may not of on or other that the their this to under use used was which with without work you your".split())
 
@@ -67,11 +70,6 @@ TEMPLATES = [
 ]
 
 
-def normalised(text: Column) -> Column:
-    """Lower case, with every run of other characters than letters, digits and line breaks as one space."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-
-
 def word_pairs(words: Column) -> Column:
     """The distinct pairs of neighbouring words; a single word pairs with nothing."""
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
@@ -96,38 +94,95 @@ def telling_pairs(text: str, likeness: float = LIKENESS) -> dict[tuple[str, str]
     return {pair: places[pair] for pair in rarest[:enough]}
 
 
-def _runs(words: Column, templates: list[tuple[str, str]], likeness: float) -> Column:
-    """The runs of words that are as long as a template and hold a telling pair where the template has it."""
-    told = sorted({(" ".join(pair), place, len(_words(text))) for _, text in templates for pair, place in telling_pairs(text, likeness).items()})
-    known = F.from_json(F.lit(json.dumps([{"pair": p, "place": at, "size": n} for p, at, n in told])), "array<struct<pair string, place int, size int>>")
-    after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    here = F.filter(F.transform(F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b)), lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))),
-                    lambda x: x["pair"].isin(sorted({p for p, _, _ in told})))
-
-    def run(start: Column, size: Column) -> Column:
-        return F.array_join(F.slice(words, F.greatest(start, F.lit(0)) + 1, size + F.least(start, F.lit(0))), " ")
-
-    return F.flatten(F.transform(here, lambda x: F.transform(F.filter(known, lambda k: k["pair"] == x["pair"]), lambda k: run(x["at"] - k["place"], k["size"]))))
-
-
 def _template(number: int, licence: str, text: str) -> tuple[int, Column]:
     words = _words(text)
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
     return len(pairs), F.struct(F.lit(number).alias("template"), F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("n"), F.split(F.lit("\n".join(pairs)), "\n").alias("pairs"))
 
 
-def _apart(ranked: str, words: str) -> Column:
-    """Of notices, nearest first, those that stand somewhere in the text clear of all nearer ones."""
-    def spaced(text: Column) -> Column:  # neighbours share no space, so each can be cut out alone
-        return F.concat(F.lit(" "), F.replace(text, F.lit(" "), F.lit("  ")), F.lit(" "))
+def _marked(text: Column) -> Column:
+    """The text's words in normal form, one space apart; the last word before each end of a sentence, line or paragraph bears its mark."""
+    plain = F.lower(F.translate(text, SENTENCE + LINE + PARAGRAPH, "   "))
+    for pattern, mark in (
+        (r"[.!?:;](?=\s)", SENTENCE),
+        (rf"[^\p{{L}}\p{{N}}\n{SENTENCE}]+", " "),
+        (rf" ?\n[ {SENTENCE}]*\n[ \n{SENTENCE}]*", PARAGRAPH + " "),
+        (rf" ?\n[ {SENTENCE}]*", LINE + " "),
+        (rf" ?{SENTENCE}[ {SENTENCE}]*", SENTENCE + " "),
+        (rf"{SENTENCE} (?=[{LINE}{PARAGRAPH}])", SENTENCE),
+        (rf"^[ {SENTENCE}{LINE}{PARAGRAPH}]+| +$", ""),
+    ):
+        plain = F.regexp_replace(plain, pattern, mark)
+    return plain
+
+
+def _words_in(text: Column) -> Column:
+    """How many words a text holds whose every word is followed by a space."""
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
+def _told_places(docs: DataFrame, templates: list[tuple[str, str]], likeness: float, longest: int) -> DataFrame:
+    """``row, doc_id, at, before, after, places``: each telling pair in the texts and up to ``longest`` words on both sides of its start.
+
+    ``places`` tells where which lengths of template have the pair.
+    """
+    told: dict[str, set] = {}
+    for _, text in templates:
+        for pair, place in telling_pairs(text, likeness).items():
+            told.setdefault(" ".join(pair), set()).add((place, len(_words(text))))
+    known = json.dumps([{"pair": pair, "places": [{"place": p, "size": n} for p, n in sorted(places)]} for pair, places in sorted(told.items())])
+    known = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(known), "array<struct<pair string, places array<struct<place int, size int>>>>")))
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _marked(F.col("text").cast("string")).alias("marked"))
+    words = F.split(F.translate("marked", SENTENCE + LINE + PARAGRAPH, ""), " ")
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    rows = rows.withColumn("told", F.array_compact(F.transform(pairs, lambda pair, at: F.when(pair.isin(sorted(told)), F.struct(at.alias("at"), pair.alias("pair"))))))
+    rows = rows.where(F.size("told") > 0).withColumn("marked", F.split("marked", " "))
+    around = F.transform("told", lambda x: F.struct(
+        x["at"].alias("at"), x["pair"].alias("pair"),
+        F.array_join(F.slice("marked", F.greatest(x["at"] - longest, F.lit(0)) + 1, F.least(x["at"], F.lit(longest))), " ").alias("before"),
+        F.array_join(F.slice("marked", x["at"] + 1, F.lit(longest)), " ").alias("after")))
+    return rows.select("row", "doc_id", F.inline(around)).join(F.broadcast(known), "pair")
+
+
+def _candidates(places: DataFrame, longest: int) -> DataFrame:
+    """``row, doc_id, start, notice``: the sentence, line, paragraph and text around each place, and runs as long as the templates that have its pair."""
+    def unit(marks: str, others: str) -> Column:
+        mark = marks[0]
+        before, after = (F.translate(side, marks + others, mark * len(marks)) for side in ("before", "after"))
+        before = F.ltrim(F.concat(F.substring_index(before, mark, -1), F.lit(" ")))
+        return F.struct((F.col("at") - _words_in(before)).alias("start"), F.concat(before, F.substring_index(after, mark, 1)).alias("notice"))
+
+    clean = F.translate(F.ltrim(F.concat_ws(" ", "before", "after")), SENTENCE + LINE + PARAGRAPH, "")
+    inside = F.least("at", F.lit(longest))
+
+    def run(k: Column) -> Column:
+        first = inside - k["place"]
+        return F.struct((F.col("at") - F.least(k["place"], F.col("at"))).alias("start"),
+                        F.array_join(F.slice("words", F.greatest(first, F.lit(0)) + 1, k["size"] + F.least(first, F.lit(0))), " ").alias("notice"))
+
+    units = F.array(unit(SENTENCE, LINE + PARAGRAPH), unit(LINE + PARAGRAPH, SENTENCE), unit(PARAGRAPH, SENTENCE + LINE), unit("\n", SENTENCE + LINE + PARAGRAPH))
+    found = places.withColumn("words", F.split(clean, " ")).select("row", "doc_id", F.inline(F.concat(units, F.transform("places", run))))
+    return found.where(_words_in("notice") < longest).distinct()
+
+
+def _apart(notices: DataFrame) -> DataFrame:
+    """Of notices in one text, nearest first, those that overlap no nearer one that is kept.
+
+    Only notices that hang together by overlaps are compared with one another.
+    """
+    in_order = Window.partitionBy("row").orderBy("start", "end", "notice")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = notices.withColumn("new", F.when(F.col("start") < reached, 0).otherwise(1))
+    chained = chained.withColumn("chain", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("t.likeness")).alias("unlike"), F.col("t.template").alias("template"), "notice", "start", "end", "t")))
 
-    def take(so_far: Column, x: Column) -> Column:
-        notice = spaced(x["notice"])
-        clear = F.contains(so_far["rest"], notice)
-        return F.struct(F.replace(so_far["rest"], notice, F.lit("|")).alias("rest"), F.when(clear, F.concat(so_far["kept"], F.array(x))).otherwise(so_far["kept"]).alias("kept"))
+    def take(kept: Column, x: Column) -> Column:
+        meets = F.exists(kept, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+        return F.when(meets, kept).otherwise(F.concat(kept, F.array(x)))
 
-    start = F.struct(spaced(F.array_join(words, " ")).alias("rest"), F.slice(ranked, 1, 0).alias("kept"))
-    return F.transform(F.aggregate(F.col(ranked), start, take)["kept"], lambda x: F.struct(x["notice"].alias("notice"), x["t"].alias("t")))
+    grouped = chained.groupBy("row", "doc_id", "chain").agg(ranked.alias("ranked"))
+    return grouped.select("row", "doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), take))).select("row", "doc_id", "notice", "t")
 
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
@@ -141,24 +196,16 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     """
     known = sorted((_template(i, *t) for i, t in enumerate(templates)), key=lambda x: x[0])
     near = likeness / (2 - likeness)
-    bounds = [(n * near, n / near) for n, _ in known]
-    blank = r"\s*\n\s*"
-    telling = sorted({min(pair, key=_commonness) for _, text in templates for pair in telling_pairs(text, likeness)})
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("raw")).withColumn("text", normalised("raw"))
-    rows = rows.where(F.arrays_overlap(F.split(F.translate("text", "\n", " "), " "), F.split(F.lit(" ".join(telling)), " "))).withColumn("words", F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "))
-    sentences = F.transform(F.split("raw", r"[.!?:;]\s+"), normalised)
-    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n *\n[ \n]*"), F.array("text"), sentences, _runs(F.col("words"), templates, likeness)))
-    notices = rows.select("row", "doc_id", "words", F.explode(parts).alias("notice")).withColumn("notice", F.trim(F.regexp_replace("notice", blank, " ")))
+    shortest = math.ceil(known[0][0] * near)
+    longest = max(math.floor(max(n for n, _ in known) / near) + 2, *(len(_words(text)) for _, text in templates))
+    places = _told_places(docs, templates, likeness, longest)
     # A part of w words has w - 1 pairs at most, and repeats make them fewer: the lower bound holds for words already.
-    spaces = F.length("notice") - F.length(F.replace("notice", F.lit(" "), F.lit("")))
-    possible = notices.where(spaces >= min(low for low, _ in bounds)).withColumn("pairs", word_pairs(F.split("notice", " ")))
+    possible = _candidates(places, longest).where(_words_in("notice") >= shortest).withColumn("pairs", word_pairs(F.split("notice", " ")))
     fitting = F.filter(F.array(*(t for _, t in known)), lambda t: (t["n"] >= near * F.size("pairs")) & (near * t["n"] <= F.size("pairs")))
     alike = (possible.withColumn("t", F.explode(fitting))
              .withColumn("likeness", 2 * F.size(F.array_intersect("pairs", "t.pairs")) / (F.size("pairs") + F.col("t.n"))).where(F.col("likeness") >= likeness))
-    alike = alike.select("row", "doc_id", "words", "notice", "likeness", "t.template", "t.licence")
-    nearest = alike.groupBy("row", "doc_id", "notice").agg(F.max_by(F.struct("likeness", "template", "licence"), F.struct("likeness", -F.col("template"))).alias("t"), F.any_value("words").alias("words"))
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("t.likeness")).alias("unlike"), F.col("t.template").alias("template"), "notice", "t")))
-    nearest = nearest.groupBy("row", "doc_id").agg(ranked.alias("ranked"), F.any_value("words").alias("words")).select("row", "doc_id", F.inline(_apart("ranked", "words")))
+    nearest = alike.groupBy("row", "doc_id", "start", "notice").agg(F.max_by(F.struct("likeness", "t.template", "t.licence"), F.struct("likeness", -F.col("t.template"))).alias("t"))
+    nearest = _apart(nearest.withColumn("end", F.col("start") + _words_in("notice") + 1))
     best = F.max_by(F.struct("t.likeness", "t.template", "notice"), F.struct("t.likeness", -F.col("t.template"), F.xxhash64("notice")))
     return nearest.groupBy("row", "doc_id", "t.licence").agg(best.alias("best")).select("doc_id", "licence", "best.*")
 
