@@ -12,12 +12,16 @@ Three things keep hot groups cheap without losing a link between different sets:
 * each inverted list only names one leader with its members; the members of a leader are cut where
   their sizes are too far apart to be linked, and compared with one another in blocks of bounded
   size, which return a spanning forest of the links.
+
+Blocks first see a short profile of each set: how many of its shingles fall in each of a few buckets.
+Sets differ in at least as many shingles as their profiles do, so most pairs that merely share a rare
+shingle are ruled out, without losing a link, before any whole set is sent.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -85,6 +89,12 @@ def set_key(shingle_set: np.ndarray) -> int:
     return int(W.mix(W.mix(parts[0] + parts[1]) + parts[2]).view(np.int64))
 
 
+def profile(one: np.ndarray) -> bytes:
+    """How many shingles of a set fall in each bucket; there are about as many buckets as a sixth of the set, in a power of two."""
+    buckets = 1 << max(5, len(one).bit_length() - 3)
+    return np.bincount((one % np.uint64(buckets)).astype(np.int64), minlength=buckets).clip(max=255).astype(np.uint8).tobytes()
+
+
 def shingle_sketch(docs: DataFrame) -> np.ndarray:
     """How many sets hold each shingle, added up in a fixed number of counters (an upper bound for each)."""
 
@@ -124,16 +134,17 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def make(ids: pa.Array, texts: list[bytes]):
         sketch = ship.value
-        n, key, common, keys = [], [], [], []
+        n, key, common, keys, profiles = [], [], [], [], []
         for one in document_sets(texts):
             counts = sketch[(one % np.uint64(SKETCH)).astype(np.int64)]
             n.append(len(one))
             key.append(set_key(one))
             common.append(float(counts.mean()) if len(one) else 0.0)
             keys.append(lookup_keys(one, counts, light, percent) if len(one) else one)
-        yield {"doc_id": ids, "n": n, "set_key": key, "common": common, "lookup": long_lists(keys)}
+            profiles.append(profile(one))
+        yield {"doc_id": ids, "n": n, "set_key": key, "common": common, "lookup": long_lists(keys), "profile": profiles}
 
-    return map_texts(docs, make, "doc_id long, n int, set_key long, common float, lookup array<long>")
+    return map_texts(docs, make, "doc_id long, n int, set_key long, common float, lookup array<long>, profile binary")
 
 
 def leaders(signed: DataFrame) -> DataFrame:
@@ -166,6 +177,57 @@ def leaders(signed: DataFrame) -> DataFrame:
         .select("leader", "x.*").distinct()
 
 
+def first_of_component(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row of its component."""
+    label = np.arange(len(linked))
+    while True:
+        new = np.where(linked, label[None, :], len(linked)).min(axis=1)
+        if (new == label).all():
+            return label
+        label = new
+
+
+def possibly_linked(sizes: np.ndarray, profiles: list[bytes], percent: int) -> np.ndarray:
+    """For each set, the first one that links may lead to, as far as profiles tell; sets of different values share no link."""
+    linked, widths = np.eye(len(sizes), dtype=bool), np.array([len(p) for p in profiles])
+    for width in np.unique(widths):
+        held = np.flatnonzero(widths >= width)  # wider profiles are folded to this width
+        counts = np.stack([np.frombuffer(profiles[i], np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int32) for i in held]).clip(max=255)
+        for i in np.flatnonzero(widths[held] == width):
+            differ = np.abs(counts - counts[i]).sum(axis=1)
+            near = held[(100 + percent) * differ <= (100 - percent) * (sizes[held] + sizes[held[i]])]
+            linked[held[i], near] = linked[near, held[i]] = True
+    return first_of_component(linked)
+
+
+def possible_groups(dealt: DataFrame, percent: int) -> DataFrame:
+    """``block, part, set_key``: the sets of ``dealt(block, set_key, n, profile)`` that may have a link in their block, by group."""
+    schema = StructType.fromDDL("block long, part long, set_key long")
+
+    def run(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        fields, rest = to_arrow_schema(schema), []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches(rest + ([batch] if batch is not None else [])) if rest or batch is not None else None
+            if rows is None or not len(rows):
+                continue
+            block, key, size = (rows[c].to_numpy() for c in ("block", "set_key", "n"))
+            edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+            if batch is not None:  # the last block may go on in the next batch
+                rest = rows.slice(edges[-2]).to_batches()
+                edges.pop()
+            profiles, found = rows["profile"].slice(0, edges[-1]).to_pylist(), [np.zeros((3, 0), np.int64)]
+            for a, b in zip(edges, edges[1:]):
+                root = possibly_linked(size[a:b].astype(np.int64), profiles[a:b], percent)
+                chosen = np.bincount(root, minlength=b - a)[root] > 1
+                found.append(np.stack([block[a:b], key[a:b][root], key[a:b]])[:, chosen])
+            found = np.concatenate(found, axis=1)
+            yield record_batch(dict(zip(schema.names, found)), fields)
+
+    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
+
+
 def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set of its component within the block; all overlaps come from one product."""
     size = np.array([len(s) for s in sets])
@@ -184,12 +246,7 @@ def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
         overlap += has @ has.T
     linked = (100 + percent) * overlap >= percent * (size[:, None] + size[None, :])
     np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        new = np.where(linked, label[None, :], len(sets)).min(axis=1)
-        if (new == label).all():
-            return label
-        label = new
+    return first_of_component(linked)
 
 
 def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -206,7 +263,9 @@ def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> Dat
     own = F.pmod(F.xxhash64("set_key", "leader"), F.col("blocks")).cast("int")
     near = written(near.join(blocks, group).select(*group, "set_key", "blocks", own.alias("own")), "members")
     dealt = (near.select(*group, "set_key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select(*group, "set_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+             .select(F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other")).alias("block"), "set_key"))
+    profiles = signed.where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.first("profile").alias("profile"))
+    near = written(possible_groups(dealt.join(profiles, "set_key"), percent), "possible")
     # Only texts whose id falls in a bucket with a wanted one are read again; the rest need no shuffle.
     bucket = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(BUCKETS))
     wanted = signed.join(near.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
@@ -228,7 +287,7 @@ def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> Dat
         apart = root != np.arange(len(root))
         return pd.DataFrame({"a": keys[apart], "b": keys[root[apart]]})
 
-    return dealt.join(sets, "set_key").groupBy(*group, "low", "high").applyInPandas(compare, "a long, b long")
+    return near.join(sets, "set_key").groupBy("block", "part").applyInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from fieldbook.llm.similar_sets import BLOCK_SETS, similar_documents
+from fieldbook.llm.similar_sets import BLOCK_SETS, possibly_linked, profile, similar_documents
 
 
 def shingle_set(text):
@@ -65,3 +66,23 @@ def test_no_rows_and_null_ids(documents):
     assert similar_documents(documents([])).collect() == []
     got = similar_documents(documents([(None, "a b"), (4, "a b"), (4, "a b"), (None, None)])).collect()
     assert sorted(map(str, map(tuple, got))) == ["(4, 1, 4)", "(4, 1, 4)", "(None, 0, None)", "(None, 1, 4)"]
+
+
+def test_profiles_rule_out_no_link():
+    rng = np.random.default_rng(5)
+    sets = []
+    for n in (1, 3, 9, 60, 250, 260, 1020, 1030, 5000):  # made-up sets and copies that share about as much as a link needs
+        base = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        sets.append(np.unique(base))
+        for share in (0.02, 0.1, 0.11, 0.12, 0.2):
+            other = base.copy()
+            other[: round(share * n)] = rng.integers(0, 1 << 63, round(share * n))
+            sets += [np.unique(other), np.unique(base[round(share * n) :])]
+    sets = [s for s in sets if len(s)]
+    root = possibly_linked(np.array([len(s) for s in sets]), [profile(s) for s in sets], 80)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            if 100 * both >= 80 * (len(a) + len(b) - both):
+                assert root[i] == root[j]
+    assert len(set(root)) >= 9
