@@ -201,8 +201,11 @@ def possibly_linked(sizes: np.ndarray, profiles: list[bytes], percent: int) -> n
 
 
 def possible_groups(dealt: DataFrame, percent: int) -> DataFrame:
-    """``block, part, set_key``: the sets of ``dealt(block, set_key, n, profile)`` that may have a link in their block, by group."""
-    schema = StructType.fromDDL("block long, part long, set_key long")
+    """``part, set_key``: the sets of ``dealt(block, set_key, n, profile)`` that may have a link in their block, in groups.
+
+    A group is known by its members, so what several blocks find is there once.
+    """
+    schema = StructType.fromDDL("part long, set_key long")
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -217,15 +220,18 @@ def possible_groups(dealt: DataFrame, percent: int) -> DataFrame:
             if batch is not None:  # the last block may go on in the next batch
                 rest = rows.slice(edges[-2]).to_batches()
                 edges.pop()
-            profiles, found = rows["profile"].slice(0, edges[-1]).to_pylist(), [np.zeros((3, 0), np.int64)]
+            profiles, found = rows["profile"].slice(0, edges[-1]).to_pylist(), [np.zeros((2, 0), np.int64)]
+            mixed = W.mix(key.view(np.uint64))
             for a, b in zip(edges, edges[1:]):
                 root = possibly_linked(size[a:b].astype(np.int64), profiles[a:b], percent)
                 chosen = np.bincount(root, minlength=b - a)[root] > 1
-                found.append(np.stack([block[a:b], key[a:b][root], key[a:b]])[:, chosen])
+                members = np.zeros(b - a, np.uint64)
+                np.add.at(members, root, mixed[a:b])
+                found.append(np.stack([members[root].view(np.int64), key[a:b]])[:, chosen])
             found = np.concatenate(found, axis=1)
             yield record_batch(dict(zip(schema.names, found)), fields)
 
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
+    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema).distinct()
 
 
 def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -287,7 +293,7 @@ def set_links(docs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> Dat
         apart = root != np.arange(len(root))
         return pd.DataFrame({"a": keys[apart], "b": keys[root[apart]]})
 
-    return near.join(sets, "set_key").groupBy("block", "part").applyInPandas(compare, "a long, b long")
+    return near.join(sets, "set_key").groupBy("part").applyInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
