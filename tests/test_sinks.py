@@ -9,10 +9,11 @@ import tempfile
 
 import pytest
 
+from fieldbook.plans.transfer import paged_table_read
 from fieldbook.sinks.deliver import deliver, total_receipts
 from fieldbook.sinks.tables import EmptyResultError, write_csv, write_json, write_table
 from fieldbook.sources.manifest import read_csv
-from fieldbook.sources.paged import paged_read
+from fieldbook.sources.paged import MAX_PARTITIONS, PagedReader, paged_read
 from fieldbook.sources.tables import table_path
 from fieldbook import schemas
 from tests.helpers import rows_of
@@ -75,3 +76,28 @@ def test_paged_read_returns_every_row_once(spark):
                     "fieldbook.sources.paged:parquet_count", page_size=7, path=table_path(root, "dataset_inventory"))
     original = spark.read.parquet(table_path(root, "dataset_inventory"))
     assert df.exceptAll(original).count() == 0 and original.exceptAll(df).count() == 0
+
+
+def test_paged_table_read_takes_a_table_of_several_files(spark):
+    root = tempfile.mkdtemp(prefix="paged-")
+    table = spark.read.parquet(table_path(data_root("sf0.001"), "master_dictionary"))
+    table.repartition(3).write.parquet(table_path(root, "master_dictionary"))
+    df = paged_table_read(spark, root, page_size=100)
+    assert df.schema == schemas.MASTER_DICTIONARY and df.rdd.getNumPartitions() == -(-table.count() // 100)
+    assert rows_of(df) == rows_of(table)
+
+
+def test_a_long_table_has_runs_of_pages_in_a_bounded_number_of_partitions():
+    options = {"count": "tests.test_sinks:_count", "fetch": "tests.test_sinks:_fetch", "page_size": "10"}
+    reader = PagedReader(None, options)
+    partitions = reader.partitions()
+    assert len(partitions) <= MAX_PARTITIONS
+    assert [row for p in partitions for row in reader.read(p)] == [(i,) for i in range(25_001)]
+
+
+def _count(options):
+    return 25_001
+
+
+def _fetch(options, offset, limit):
+    return [(i,) for i in range(offset, min(offset + limit, 25_001))]
