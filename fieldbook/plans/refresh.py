@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook import status as S
-from fieldbook.functions.columns import is_blank
+from fieldbook.functions.columns import is_blank, is_empty
 from fieldbook.operators import audit as A
 from fieldbook.operators import catalog as C
 from fieldbook.operators import dictionary as D
 from fieldbook.operators import intake as I
+from fieldbook.operators import relational as R
 from fieldbook.plans.catalog import BACKFILL_MISSING_FIELDS_SQL, HARVEST_ATTACHMENTS_SQL, HARVEST_CATALOG_FIELDS_SQL
 from fieldbook.plans.dictionary import (
     _BACKEND_SQL, DEFAULT_AS_OF, IMPORT_PORTAL_DEFINITIONS_SQL, NEWLY_DOCUMENTED_FIELDS_SQL, REFRESH_MASTER_DICTIONARY_SQL,
@@ -49,6 +50,12 @@ class RefreshRun:
         self.receipts.append(receipt)
         return landed
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Store what several stages read, so that it is worked out once; no load, so no receipt."""
+        path = f"{self.folder}/{name}.parquet"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def publish(self, *names: str) -> None:
         """Put finished tables in the place of the published ones."""
         for i, receipt in enumerate(self.receipts):
@@ -58,18 +65,52 @@ class RefreshRun:
                 self.receipts[i] = Row(**{**receipt.asDict(), "path": path})
 
 
-def settled(master: DataFrame, fields: DataFrame, migrations: DataFrame, sheet_rows: DataFrame, as_of, stale: str = "purge") -> DataFrame:
-    """A rebuilt master after the stages that look at one row at a time, in this order.
+def harvested_fields(run: RefreshRun, latest: DataFrame) -> DataFrame:
+    """The fields of the latest views, one row per columnid, left in the order of their datasets.
+
+    Few ids repeat; only the fields that share one are brought together.
+    """
+    fields = C.source_fields(run.keep("field_sources", C.field_sources(latest)))
+    repeated = run.keep("repeated_fields", R.duplicate_keys(fields, "columnid").select(F.col("columnid").alias("_repeated")))
+    same = F.col("columnid").eqNullSafe(F.col("_repeated"))
+    single, several = (fields.join(repeated, same, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(C.first_columns(several)).select(*ASSET_FIELDS.names)
+
+
+def looked_up(rows: DataFrame, fields: DataFrame, migrations: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Rows with the backing table of their dataset and the definition of its attached dictionary."""
+    return I.with_attached_definition(D.with_backend_ids(rows, fields, migrations), sheet_rows)
+
+
+def rebuilt(master: DataFrame, built: DataFrame, fields: DataFrame, migrations: DataFrame, sheet_rows: DataFrame,
+            submissions: DataFrame, stale: str = "purge") -> DataFrame:
+    """The master with the rebuilt rows, and beside it what later stages ask about a field.
+
+    That is whether it is ``_harvested``, the portal's ``_description``, what :func:`looked_up` finds, and whether
+    stewards ``_sent`` anything for it.  All of it comes along with the rebuilt row, so the master is moved once.
+    """
+    built = R.flag_member(built, submissions, F.col("columnid"), "columnid", "_sent")
+    built = built.withColumns({"_description": F.col("field_definition"), "_harvested": F.lit(True)})
+    carry = ["_harvested", "_description", "_sent"]
+    # A row takes its dataset and name from the harvest, unless they are missing there or the field is gone.
+    if stale == "purge" and fields.where(is_empty("systemid") | is_empty("field_name")).isEmpty():
+        names = fields.select("columnid", F.col("systemid").alias("datasetid"), "field_name")
+        found = looked_up(names, fields, migrations, sheet_rows).select("columnid", "backend_id", "_definition")
+        built = built.join(found, "columnid", "left")
+        return D.refresh_master(master, built, carry=[*carry, "backend_id", "_definition"])
+    return looked_up(D.refresh_master(master, built, carry=carry), fields, migrations, sheet_rows)
+
+
+def settled(rows: DataFrame, as_of, stale: str = "purge") -> DataFrame:
+    """A :func:`rebuilt` master after the stages that look at one row at a time, in this order.
 
     Backing tables are resolved; fields no longer harvested are deleted (or, by ``tombstone``, marked unless
     their text is protected); documented fields are marked; then portal descriptions and after them the
-    definitions of attached dictionaries come in.
+    definitions of attached dictionaries come in.  ``_sent`` stays; it is true for fields that are not harvested.
     """
-    if stale not in STALE_MODES:
-        raise ValueError(f"stale must be one of {STALE_MODES}")
-    harvested = fields.select("columnid", F.col("field_description").alias("_description"), F.lit(True).alias("_harvested"))
-    rows = master.join(harvested, "columnid", "inner" if stale == "purge" else "left")
-    rows = D.with_backend_ids(rows, fields, migrations).withColumn("nbeid", F.coalesce("backend_id", "nbeid"))
+    if stale == "purge":
+        rows = rows.where("_harvested")
+    rows = rows.withColumn("nbeid", F.coalesce("backend_id", "nbeid"))
     status, run_time = F.coalesce(F.col("status"), F.lit("")), F.lit(as_of).cast("timestamp")
     dead = F.col("_harvested").isNull() & (F.coalesce(F.col("datasetid"), F.lit("")) != "#N/A") & ~status.isin(*S.TOMBSTONE_PROTECTED)
     rows = rows.withColumns({
@@ -82,8 +123,8 @@ def settled(master: DataFrame, fields: DataFrame, migrations: DataFrame, sheet_r
         return rows.withColumns({c: F.when(when, v).otherwise(F.col(c)) for c, v in values.items()})
 
     rows = defined(rows, D.open_to_portal() & ~is_blank("_description"), "_description", S.ENTERED_ON_PORTAL, field_documented=F.lit(True))
-    rows = I.with_attached_definition(rows, sheet_rows)
-    return defined(rows, (status != S.COMPLETE) & F.col("_definition").isNotNull(), "_definition", S.COMPLETE).select(*MASTER_COLUMNS)
+    return defined(rows, (status != S.COMPLETE) & F.col("_definition").isNotNull(), "_definition", S.COMPLETE).select(
+        *MASTER_COLUMNS, F.coalesce("_sent", F.lit(True)).alias("_sent"))
 
 
 def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF, stale: str = "purge",
@@ -93,10 +134,15 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
     Published are ``asset_fields``, ``dictionary_attachments``, ``master_dictionary`` and ``public_dictionary``.
     An empty harvest is refused.  Returns one receipt per written table with the audit of its load.
     """
+    if stale not in STALE_MODES:
+        raise ValueError(f"stale must be one of {STALE_MODES}")
     t, run = Tables(spark, root), RefreshRun(spark, out_root)
-    harvested = run.write("harvested_fields", C.harvest_fields(t.catalog_views), refuse_empty=True)
-    attachments = run.write("dictionary_attachments", C.attachments(t.catalog_views))
-    missing = C.backfill_fields(t.asset_inventory, harvested, t.catalog_views)
+    latest = run.keep("latest_views", C.latest_views(t.catalog_views))
+    harvested = run.write("harvested_fields", harvested_fields(run, latest), refuse_empty=True)
+    attachments = run.write("dictionary_attachments", C.attachments_of_latest(latest))
+    # Mostly none or few; stored, their number is known before the documents are joined to them.
+    without_fields = run.keep("datasets_without_fields", C.datasets_without_fields(t.asset_inventory, harvested))
+    missing = C.columns_of_datasets(without_fields, latest)
     # A dataset that is registered twice gives its columns once.
     missing = missing.groupBy("columnid").agg(F.max(F.struct(*ASSET_FIELDS.names)).alias("row")).select("row.*")
     fields = run.write("asset_fields", harvested.unionByName(missing))
@@ -105,12 +151,15 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
         fields, t.asset_inventory, t.dataset_inventory, attachments, t.dept_coordinators,
         t.department_lookup, t.global_fields, t.global_field_defs, t.exclusion_lists, base_url=base_url,
     )
-    rebuilt = D.refresh_master(t.master_dictionary, built)
-    master = run.write("master_before_submissions", settled(rebuilt, fields, t.migrations, t.sheet_rows, as_of, stale))
-
     submissions = I.steward_submission_rows(t.sheet_rows, C.submitted_files(t.form_responses))
-    run.write("unmatched_submissions", I.unmatched_submissions(submissions, master))
-    master = run.write("master_dictionary", I.merge_submissions(master, I.accepted_submissions(submissions, master)))
+    rows = rebuilt(t.master_dictionary, built, fields, t.migrations, t.sheet_rows, submissions, stale)
+    before = run.write("master_before_submissions", settled(rows, as_of, stale))
+
+    # Submissions meet only the fields they name; all others pass as they are.
+    named, others = (before.where(when).select(*MASTER_COLUMNS) for when in (F.col("_sent"), ~F.col("_sent")))
+    run.write("unmatched_submissions", I.unmatched_submissions(submissions, named))
+    merged = I.merge_submissions(named, I.accepted_submissions(submissions, named))
+    master = run.write("master_dictionary", others.unionByName(merged))
     run.write("public_dictionary", D.public_dictionary(master), refuse_empty=True)
     run.publish("asset_fields", "dictionary_attachments", "master_dictionary", "public_dictionary")
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldbook import schemas
 from fieldbook.operators import intake
-from fieldbook.plans.refresh import refresh
+from fieldbook.operators import dictionary
+from fieldbook.plans.refresh import rebuilt, refresh, settled
 from fieldbook.schemas import TABLES
 from fieldbook.sources.tables import Tables
 from tests.helpers import frame, rows_of
@@ -101,3 +102,50 @@ def test_a_failing_stage_leaves_the_published_tables(spark, small_root, monkeypa
     with pytest.raises(ValueError):
         refresh(spark, small_root, small_root)
     assert {name: rows_of(Tables(spark, small_root)[name]) for name in names} == before
+
+
+def _exchanges_above(plan, scan_of):
+    """How often the rows of a scan are shuffled, by a printed plan: the exchanges it stands under."""
+    above = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        if "Scan" in line and scan_of in line:
+            return sum(" Exchange " in f" {node.lstrip(' :+-')}" for _, node in above)
+    raise AssertionError(f"no scan of {scan_of}")
+
+
+def test_the_master_is_shuffled_once_before_submissions(spark, small_root, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        refresh(spark, small_root, small_root)
+        t = Tables(spark, small_root)
+        built = dictionary.build_master_dictionary(
+            t.asset_fields, t.asset_inventory, t.dataset_inventory, t.dictionary_attachments, t.dept_coordinators,
+            t.department_lookup, t.global_fields, t.global_field_defs, t.exclusion_lists)
+        sent = frame(spark, TABLES["master_dictionary"], []).select("columnid")
+        rows = rebuilt(t.master_dictionary, built, t.asset_fields, t.migrations, t.sheet_rows, sent)
+        settled(rows, "2027-02-03 00:00:00").explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert _exchanges_above(capsys.readouterr().out, "field_type_flag#") == 1
+
+
+def test_repeated_and_nameless_columns(spark, small_root):
+    """Made-up columns: of two with one API name the first counts, and one without a name keeps the master's."""
+    column = lambda i, name, api: {"id": i, "name": name, "fieldName": api, "dataTypeName": "text", "renderTypeName": "text", "description": None}
+    views = frame(spark, TABLES["catalog_views"], [
+        {"id": "ds", "name": "Trees", "viewType": "tabular", "flags": [], "createdAt": 0, "viewLastModified": 1,
+         "columns": [column(3, "Later", "year"), column(2, "Year", "year"), column(1, None, "leaf")]}])
+    master = frame(spark, TABLES["master_dictionary"], [{"columnid": "ds_leaf", "datasetid": "ds", "field_name": "Tree", "status": ""}])
+    folder, out = tempfile.mkdtemp(prefix="refresh-names-"), tempfile.mkdtemp(prefix="refresh-out-")
+    views.write.parquet(os.path.join(folder, "views"))
+    master.write.parquet(os.path.join(folder, "master"))
+    root = _root_with(small_root, {"catalog_views": os.path.join(folder, "views"), "master_dictionary": os.path.join(folder, "master")})
+    refresh(spark, root, out)
+    assert rows_of(Tables(spark, out).master_dictionary, "columnid", "field_name", "nbeid", "field_definition") == [
+        ("ds_leaf", "Tree", "table-1", "A woody plant"), ("ds_year", "Year", "table-1", "Year of planting")]
