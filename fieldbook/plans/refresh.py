@@ -151,7 +151,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of=DEFAULT_AS_OF,
         fields, t.asset_inventory, t.dataset_inventory, attachments, t.dept_coordinators,
         t.department_lookup, t.global_fields, t.global_field_defs, t.exclusion_lists, base_url=base_url,
     )
-    submissions = I.steward_submission_rows(t.sheet_rows, C.submitted_files(t.form_responses))
+    submissions = run.keep("submissions", I.steward_submission_rows(t.sheet_rows, C.submitted_files(t.form_responses)))
     rows = rebuilt(t.master_dictionary, built, fields, t.migrations, t.sheet_rows, submissions, stale)
     before = run.write("master_before_submissions", settled(rows, as_of, stale))
 

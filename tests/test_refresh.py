@@ -149,3 +149,13 @@ def test_repeated_and_nameless_columns(spark, small_root):
     refresh(spark, root, out)
     assert rows_of(Tables(spark, out).master_dictionary, "columnid", "field_name", "nbeid", "field_definition") == [
         ("ds_leaf", "Tree", "table-1", "A woody plant"), ("ds_year", "Year", "table-1", "Year of planting")]
+
+
+def test_submissions_are_worked_out_once(spark, small_root, monkeypatch):
+    """Every stage reads the stored submissions, not the sheets again."""
+    out, read = tempfile.mkdtemp(prefix="refresh-once-"), []
+    for name in ("unmatched_submissions", "accepted_submissions"):
+        stage = getattr(intake, name)
+        monkeypatch.setattr(intake, name, lambda rows, master, stage=stage: read.append(rows.inputFiles()) or stage(rows, master))
+    refresh(spark, small_root, out)
+    assert len(read) == 2 and all(files and all(out in f for f in files) for files in read)
